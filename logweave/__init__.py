@@ -15,3 +15,21 @@ Subpackages
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "sinks"]
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's Python functions by value when Spark sends them to executors.
+
+    Python workers then need only PySpark, pandas and PyArrow, not an installed copy of this
+    package; a cluster that installs the package works the same way.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
