@@ -1,0 +1,50 @@
+"""A keyed result table for streams in update mode, safe against replayed batches.
+
+Each micro-batch's updated rows are written to their own ``batch_id=<n>`` folder, replacing that
+folder if the batch runs again, so a replay leaves the table as it was. Reading resolves every key
+to the row of its latest batch with ``max_by``, an aggregate that combines partially before its
+shuffle. Without a transactional table format this is the upsert: later batches supersede earlier
+rows of the same key, and nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH_COL = "batch_id"
+
+
+class KeyedTable:
+    """Upsert-by-key table under ``path`` with key columns ``keys``."""
+
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
+        self.path = path
+        self.keys = list(keys)
+        self.schema = schema
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows; re-running a batch id replaces its folder."""
+        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COL}={batch_id}"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current contents: per key, the values from the latest batch that wrote it."""
+        names = [f.name for f in self.schema.fields]
+        values = [n for n in names if n not in self.keys]
+        if not os.path.isdir(self.path) and not _exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
+        df = spark.read.schema(with_batch).parquet(self.path)
+        latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
