@@ -46,3 +46,10 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from logweave.config import path_exists
+
 BATCH_COL = "batch_id"
 
 
@@ -35,16 +37,10 @@ class KeyedTable:
         """Current contents: per key, the values from the latest batch that wrote it."""
         names = [f.name for f in self.schema.fields]
         values = [n for n in names if n not in self.keys]
-        if not os.path.isdir(self.path) and not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
         df = spark.read.schema(with_batch).parquet(self.path)
         latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
