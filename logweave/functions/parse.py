@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only (\z: Java's $ would also accept a trailing line break).
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Exactly yyyy-MM-dd HH:mm:ss with two-digit fields and a four-digit year.
-LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
