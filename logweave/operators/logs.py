@@ -93,11 +93,15 @@ def clean_rows(parsed: DataFrame, level: str = ERROR_LEVEL) -> DataFrame:
 def one_per_message(df: DataFrame) -> DataFrame:
     """Keep one row per ``(kafka_partition, kafka_offset)``.
 
-    Repeats of a message in a capture are exact copies, so any survivor is correct. The key is
-    high-cardinality and evenly spread, so this shuffle has no hot partition even when one domain
-    dominates; it runs after parsing so only the small parsed columns are shuffled.
+    Repeats of a message in a capture are exact copies, and every column here is derived from the
+    message, so removing identical rows keeps exactly one row per message. ``distinct`` groups on
+    all columns with no aggregate buffer, which Spark runs as a hash aggregate combining inside
+    each task before the shuffle (``dropDuplicates`` on a key subset would keep ``first`` of each
+    text column and fall back to a sort-based aggregate). The rows carry the high-cardinality
+    message key, so the shuffle has no hot partition even when one domain dominates; it runs after
+    parsing, so only the small parsed columns move.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def clean_access_log(

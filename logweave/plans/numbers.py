@@ -14,5 +14,5 @@ def side_output_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     The main output of the routing step is empty by design; callers select a branch with
     ``where(tag == ...)``.
     """
-    msgs = read_table(spark, data_dir, NUMBER_LINES, ["msg_id", "value"]).dropDuplicates(["msg_id"])
+    msgs = read_table(spark, data_dir, NUMBER_LINES, ["msg_id", "value"]).distinct()
     return route_small_big(good_tokens(msgs)).select("msg_id", "pos", "tag", "payload")

@@ -20,7 +20,7 @@ from logweave.sources.tables import STUDENT_LINES, read_table
 
 def _lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     df = read_table(spark, data_dir, STUDENT_LINES, ["line_id", "line_no", *extra, "line"])
-    return df.dropDuplicates(["line_id"]).where(~is_header())
+    return df.distinct().where(~is_header())
 
 
 def parse_student_lines(spark: SparkSession, data_dir: str) -> DataFrame:

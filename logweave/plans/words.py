@@ -20,7 +20,8 @@ from logweave.sources.tables import TEXT_LINES, read_table
 def unique_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """One row per ``line_id`` with its line and the requested extra columns."""
     use_utc(spark)
-    return read_table(spark, data_dir, TEXT_LINES, ["line_id", *extra, "line"]).dropDuplicates(["line_id"])
+    # Repeated rows of a line id are exact copies, so identical rows are dropped (a hash aggregate).
+    return read_table(spark, data_dir, TEXT_LINES, ["line_id", *extra, "line"]).distinct()
 
 
 def word_count(lines: DataFrame, pattern: str = SPACE, lowercase: bool = True, drop_empty: bool = True) -> DataFrame:

@@ -22,8 +22,24 @@ DOMAIN_OWNERS = "domain_owners"
 TOPIC_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "value"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    Large unsplittable inputs (one big row group, a gzip file) would otherwise leave the
+    CPU-heavy parsing after the scan to a few tasks. Inputs that already split into at least as
+    many tasks as there are cores (the normal case for large tables) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """A named Parquet table of ``data_dir``, optionally restricted to ``columns``."""
+    """A named Parquet table of ``data_dir``, optionally restricted to ``columns``.
+
+    The column selection is applied to the scan itself (only those columns are read).
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 

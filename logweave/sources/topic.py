@@ -69,8 +69,9 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataF
 
 
 def unique_messages(topic: DataFrame) -> DataFrame:
-    """One row per message of a capture (repeats are exact copies)."""
-    return topic.dropDuplicates(["kafka_partition", "kafka_offset"])
+    """One row per message of a capture: repeats are exact copies, so identical rows are dropped
+    (a hash aggregate that combines inside each task before its shuffle)."""
+    return topic.distinct()
 
 
 def unique_message_stream(topic: DataFrame, horizon: str = "10 minutes") -> DataFrame:

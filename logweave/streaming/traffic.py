@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import use_utc, work_path
-from logweave.operators.logs import MESSAGE_KEY, clean_rows, one_per_message, parse_access_log
+from logweave.operators.logs import MESSAGE_KEY, clean_rows, is_clean, one_per_message, parse_access_log
 from logweave.operators.traffic import traffic_per_minute
 from logweave.sinks.search_index import DEFAULT_BULK_SIZE, index_documents, write_bulk_files
 from logweave.sources.tables import ACCESS_LOG, read_table, stream_table
@@ -96,19 +96,12 @@ def run_domain_traffic(
     """Run the traffic job on a capture table or a topic stream; return the result table."""
     use_utc(spark)
     if not topic.isStreaming:
-        parsed = _parsed_with_line(topic)
-        one_per_message(parsed.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)).write.mode(
-            "overwrite"
-        ).parquet(outputs.quarantine)
-        clean = one_per_message(clean_rows(parsed).drop("value", "kafka_ts"))
-        traffic_per_minute(clean).write.mode("overwrite").parquet(outputs.result)
-        result = spark.read.parquet(outputs.result)
-        write_bulk_files(index_documents(result), outputs.bulk, index, bulk_size)
-        return result
+        return _run_batch(spark, topic, outputs, bulk_size, index)
 
     parsed = _parsed_with_line(topic)
+    # The quarantine is an audit trail of malformed lines as they arrive; it keeps no state.
     run_append(
-        unique_message_stream(parsed.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)),
+        parsed.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS),
         StreamRun(outputs.quarantine, os.path.join(outputs.checkpoints, "quarantine")),
         available_now=available_now,
     )
@@ -130,6 +123,33 @@ def run_domain_traffic(
     return read_result(spark, outputs)
 
 
+def _run_batch(spark: SparkSession, topic: DataFrame, outputs: TrafficOutputs, bulk_size: int, index: str) -> DataFrame:
+    """Batch form: the raw topic is scanned and parsed once.
+
+    Parsed rows that matter (clean error-level rows, and malformed rows with their line) are
+    written once to a staging table split by kind; the quarantine and the result are then built
+    from that much smaller table instead of scanning and parsing the raw messages twice.
+    """
+    staging = os.path.join(outputs.root, "_staging")
+    parsed = _parsed_with_line(topic)
+    bad = F.col("error").isNotNull()
+    kind = F.when(bad, F.lit("bad")).when(is_clean(), F.lit("clean"))
+    parsed.select(
+        *MESSAGE_KEY, "kafka_ts", "event_ts", "domain", "traffic", "error",
+        F.when(bad, F.col("value")).alias("value"), kind.alias("kind"),
+    ).where(F.col("kind").isNotNull()).write.mode("overwrite").partitionBy("kind").parquet(staging)
+
+    staged = spark.read.parquet(staging)
+    one_per_message(staged.where(F.col("kind") == "bad").select(*QUARANTINE_COLUMNS)).write.mode("overwrite").parquet(
+        outputs.quarantine
+    )
+    clean = one_per_message(staged.where(F.col("kind") == "clean").select(*MESSAGE_KEY, "event_ts", "domain", "traffic"))
+    traffic_per_minute(clean).write.mode("overwrite").parquet(outputs.result)
+    result = spark.read.parquet(outputs.result)
+    write_bulk_files(index_documents(result), outputs.bulk, index, bulk_size)
+    return result
+
+
 def read_result(spark: SparkSession, outputs: TrafficOutputs) -> DataFrame:
     """The traffic result table written by a stream run (all committed batches)."""
     return spark.read.schema(RESULT_SCHEMA + ", batch_id bigint").parquet(outputs.result).select(
