@@ -89,6 +89,17 @@ def level_counts_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def error_share_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of error-level messages among well-formed messages per event hour and domain."""
+    parsed = parse_access_log(_topic(spark, data_dir))
+    ok = one_per_message(parsed.where(F.col("error").isNull()).drop("error"))
+    counts = ok.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("level") == "E", F.lit(1))).alias("error_messages"),
+    )
+    return counts.withColumn("error_share", F.round(F.col("error_messages") / F.col("messages"), 6))
+
+
 def top_minutes_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three minutes of each domain with the most error-level traffic."""
     per_minute = domain_traffic_per_minute(spark, data_dir)

@@ -85,6 +85,13 @@ SELECT date_trunc('hour', event_ts) AS hour, domain, level, count(*) AS messages
 FROM parsed WHERE error IS NULL GROUP BY 1, 2, 3
 """
 
+ERROR_SHARE_PER_HOUR = PARSED_LOG + """
+SELECT date_trunc('hour', event_ts) AS hour, domain, count(*) AS messages,
+       count(*) FILTER (WHERE level = 'E') AS error_messages,
+       round(count(*) FILTER (WHERE level = 'E') / count(*), 6) AS error_share
+FROM parsed WHERE error IS NULL GROUP BY 1, 2
+"""
+
 TOP_MINUTES_PER_DOMAIN = PARSED_LOG + """
 , per_minute AS (
   SELECT strftime(date_trunc('minute', event_ts), '%Y-%m-%d %H:%M') AS window_minute, domain,
