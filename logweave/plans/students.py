@@ -45,9 +45,13 @@ def students_per_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct (name, age, gender) with the number of lines and files it appears on."""
+    """Each distinct (name, age, gender) with the number of lines and files it appears on.
+
+    Parsed rows are one per line id already, so lines are a plain count; only the file count is
+    a distinct aggregate, which Spark plans as two partial aggregations without row expansion.
+    """
     return parsed_students(spark, data_dir, "file_name").groupBy("name", "age", "gender").agg(
-        F.count_distinct("line_id").alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("file_name").alias("files"),
     )
 

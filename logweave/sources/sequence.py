@@ -1,0 +1,29 @@
+"""Streams of counting numbers 1, 2, 3, ... from Spark's rate source.
+
+:func:`sequence_stream` yields each number once; :func:`replicated_sequence_stream` yields each
+number once per reader, as several parallel readers each counting from 1 would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def sequence_stream(spark: SparkSession, rows_per_batch: int = 1, micro_batch: bool = True) -> DataFrame:
+    """``value`` = 1, 2, 3, ... (``bigint``) with the time each row was generated.
+
+    ``micro_batch`` uses the deterministic ``rate-micro-batch`` source (a fixed number of rows per
+    batch, repeatable after a restart); otherwise the wall-clock ``rate`` source.
+    """
+    if micro_batch:
+        src = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    else:
+        src = spark.readStream.format("rate").option("rowsPerSecond", rows_per_batch).load()
+    return src.select((F.col("value") + 1).alias("value"), F.col("timestamp").alias("generated_ts"))
+
+
+def replicated_sequence_stream(spark: SparkSession, readers: int, rows_per_batch: int = 1) -> DataFrame:
+    """Every number of :func:`sequence_stream` once per reader, tagged with the reader's index."""
+    seq = sequence_stream(spark, rows_per_batch)
+    return seq.select(F.explode(F.sequence(F.lit(0), F.lit(readers - 1))).alias("reader"), "value", "generated_ts")

@@ -50,6 +50,17 @@ def late_rows_dropped(query: StreamingQuery) -> int:
     return total
 
 
+def observed_total(query: StreamingQuery, name: str, metric: str) -> int:
+    """Sum over the job's recent progress reports of a metric observed with ``df.observe(name, ...)``."""
+    total = 0
+    for progress in query.recentProgress:
+        observed = progress.get("observedMetrics", {}) if isinstance(progress, dict) else progress.observedMetrics
+        row = observed.get(name) if observed else None
+        if row is not None:
+            total += int(row[metric] or 0)
+    return total
+
+
 def run_append(
     stream: DataFrame,
     run: StreamRun,

@@ -28,7 +28,7 @@ from logweave.operators.traffic import traffic_per_minute
 from logweave.sinks.search_index import DEFAULT_BULK_SIZE, index_documents, write_bulk_files
 from logweave.sources.tables import ACCESS_LOG, read_table, stream_table
 from logweave.sources.topic import TOPIC_COLUMNS, unique_message_stream
-from logweave.streaming.runner import StreamRun, late_rows_dropped, run_append, run_each_batch, save_metrics
+from logweave.streaming.runner import StreamRun, late_rows_dropped, observed_total, run_append, run_each_batch, save_metrics
 
 WATERMARK_DELAY = "10 seconds"
 INDEX_NAME = "domain-traffic"
@@ -105,7 +105,9 @@ def run_domain_traffic(
         StreamRun(outputs.quarantine, os.path.join(outputs.checkpoints, "quarantine")),
         available_now=available_now,
     )
-    minutes = closed_minutes(clean_rows(parsed).drop("value", "kafka_ts"), delay)
+    # Messages read, counted across tasks per micro-batch and reported in the query progress.
+    observed = parsed.observe("messages_read", F.count(F.lit(1)).alias("messages"))
+    minutes = closed_minutes(clean_rows(observed).drop("value", "kafka_ts"), delay)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -119,6 +121,7 @@ def run_domain_traffic(
     query = run_each_batch(minutes, run, deliver, output_mode="append", available_now=available_now)
     if available_now:
         run.metrics["late_rows_dropped"] = late_rows_dropped(query)
+        run.metrics["messages_read"] = observed_total(query, "messages_read", "messages")
         save_metrics(spark, run)
     return read_result(spark, outputs)
 
