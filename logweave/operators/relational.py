@@ -29,6 +29,40 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    pairs_per_task: int = 20_000_000,
+    max_hot_keys: int = 10_000,
+    max_salt: int = 1024,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that spreads the output of very large keys over many tasks.
+
+    A key whose pair count (left rows times right rows) exceeds ``pairs_per_task`` is *hot*: its
+    left rows are split into ``ceil(pairs / pairs_per_task)`` salted parts (by a hash of the row,
+    so a retried task makes the same split) and its right rows are repeated once per part, so each
+    task forms only a slice of that key's pairs. Key counts come from partial aggregates; the hot
+    list holds at most ``max_hot_keys`` keys (the largest), which bounds what is broadcast. Keys
+    beyond the list are joined exactly like the others, only unsalted. Inputs must not repeat
+    identical rows (take ``distinct`` first) so that the salt hash spreads a key's rows.
+    """
+    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    pairs = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_pairs"))
+    hot = (
+        pairs.where(F.col("_pairs") > pairs_per_task)
+        .orderBy(F.col("_pairs").desc())
+        .limit(max_hot_keys)
+        .select(key, F.least(F.ceil(F.col("_pairs") / pairs_per_task), F.lit(max_salt)).cast("int").alias("_parts"))
+    )
+    hot = F.broadcast(hot)
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    salted_left = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), parts)).drop("_parts")
+    spread_right = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return salted_left.join(spread_right, [key, "_salt"]).drop("_salt")
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str | Column],

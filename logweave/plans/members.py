@@ -28,12 +28,13 @@ def _places(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFr
 def join_aliases_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a distinct alias row and a distinct place row of the same member.
 
-    Adaptive execution splits a skewed member's partition (``spark.sql.adaptive.skewJoin``), so a
-    member with a very large share of rows does not leave one task with the whole product.
+    The result is the full product per member, so a member with a large share of both sides is
+    joined in salted parts (:func:`~logweave.operators.relational.salted_join`): its pairs are
+    formed by many tasks instead of one.
     """
-    a = _aliases(spark, data_dir).select("member_id", "alias")
-    p = _places(spark, data_dir).select("member_id", "place")
-    return a.join(p, "member_id").select("member_id", "alias", "place")
+    a = _aliases(spark, data_dir)
+    p = _places(spark, data_dir)
+    return rel.salted_join(a, p, "member_id").select("member_id", "alias", "place")
 
 
 def cogroup_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
