@@ -29,28 +29,35 @@ from logweave.streaming.runner import StreamRun, run_append
 
 
 class JsonLinesWriter:
-    """A row sink writing JSON lines to ``folder/batch=<id>/part-<partition>.jsonl``."""
+    """A row sink writing JSON lines to ``folder/batch=<id>/part-<partition>.jsonl``.
+
+    Files are written through PyArrow's file systems, so ``folder`` may be a local path, an HDFS
+    or an object-store URI that every executor can reach.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        target_dir = os.path.join(self.folder, f"batch={epoch_id}")
-        os.makedirs(target_dir, exist_ok=True)
-        self.final = os.path.join(target_dir, f"part-{partition_id:05d}.jsonl")
-        self.tmp = os.path.join(target_dir, f".part-{partition_id:05d}.jsonl.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        from pyarrow import fs
+
+        self.fs, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else "file://" + os.path.abspath(self.folder))
+        target_dir = f"{root}/batch={epoch_id}"
+        self.fs.create_dir(target_dir, recursive=True)
+        self.final = f"{target_dir}/part-{partition_id:05d}.jsonl"
+        self.tmp = f"{target_dir}/.part-{partition_id:05d}.jsonl.tmp"
+        self.handle = self.fs.open_output_stream(self.tmp, compression=None)
         return True
 
     def process(self, row) -> None:
-        self.handle.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self.handle.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         self.handle.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.fs.move(self.tmp, self.final)
         else:
-            os.remove(self.tmp)
+            self.fs.delete_file(self.tmp)
 
 
 def custom_sink_writer(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
