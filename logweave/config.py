@@ -53,3 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = 200 * 1024 * 1024, minimum: int = 8) -> int:
+    """A ``spark.sql.shuffle.partitions`` value giving shuffle partitions of about ``target_bytes``."""
+    return max(minimum, -(-int(shuffled_bytes) // int(target_bytes)))
