@@ -48,13 +48,17 @@ class TrafficUpsert:
             return None
         return self.spark.read.schema(LEDGER_SCHEMA + f", {BATCH_COL} bigint").parquet(self.ledger_path)
 
-    def _totals_before(self, batch_id: int) -> DataFrame | None:
+    def _totals_before(self, batch_id: int, touched: DataFrame) -> DataFrame | None:
+        """Latest totals of the ``touched`` keys as of the batches before ``batch_id``.
+
+        Only rows of touched keys reach the aggregation (a semi-join), so an increment that
+        corrects a few old minutes aggregates only those minutes' history.
+        """
         if not path_exists(self.spark, self.table.path):
             return None
         rows = self.spark.read.schema(RESULT_SCHEMA + f", {BATCH_COL} bigint").parquet(self.table.path)
-        rows = rows.where(F.col(BATCH_COL) < batch_id)
-        latest = rows.groupBy(*KEY).agg(F.max_by("traffic", BATCH_COL).alias("traffic"))
-        return latest
+        rows = rows.where(F.col(BATCH_COL) < batch_id).join(touched.select(*KEY), KEY, "left_semi")
+        return rows.groupBy(*KEY).agg(F.max_by("traffic", BATCH_COL).alias("traffic"))
 
     def merge(self, topic: DataFrame, batch_id: int) -> None:
         """Merge one increment of topic rows; safe to call again with the same batch id."""
@@ -69,7 +73,7 @@ class TrafficUpsert:
 
         new = self.spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(self.ledger_path, f"{BATCH_COL}={batch_id}"))
         delta = new.groupBy(*KEY).agg(F.sum("traffic").alias("_delta"))
-        before = self._totals_before(batch_id)
+        before = self._totals_before(batch_id, delta)
         if before is not None:
             delta = delta.join(before, KEY, "left")
             total = F.coalesce(F.col("traffic"), F.lit(0)) + F.col("_delta")
