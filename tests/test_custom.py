@@ -48,8 +48,14 @@ def test_group_function_on_one_hot_key(spark):
     df = spark.createDataFrame([(1, f"n{i % 97}", None) for i in range(5000)] + [(2, "zz", None)], "member_id bigint, alias string, added_ts timestamp")
     out = {r.member_id: (r.alias_rows, r.longest_alias) for r in apply_to_groups(
         df, ["member_id"], custom.summarize_aliases, custom.ALIAS_SUMMARY, merge=custom.merge_alias_summaries,
-        partial_schema=custom.ALIAS_SUMMARY, parts=32).collect()}
+        rows_per_part=200).collect()}
     assert out == {1: (5000, "n10"), 2: (1, "zz")}
+    # With a separate partial schema every key goes through the merge.
+    counted = apply_to_groups(
+        df, ["member_id"], lambda p: p.groupby("member_id", as_index=False).size().rename(columns={"size": "n"}),
+        "member_id bigint, n bigint", merge=lambda p: p.groupby("member_id", as_index=False)["n"].sum(),
+        partial_schema="member_id bigint, n long", rows_per_part=200)
+    assert sorted(map(tuple, counted.collect())) == [(1, 5000), (2, 1)]
 
 
 def test_cogroup_function_sees_one_sided_keys(spark, odd):
