@@ -203,6 +203,18 @@ def late_log_rows(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
     )
 
 
+def late_rows_per_domain_hour(spark: SparkSession, data_dir: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Late clean messages (see :func:`late_log_rows`) counted per event hour and domain, with
+    their traffic and the largest lateness behind the watermark, to size the watermark delay."""
+    late = late_log_rows(spark, data_dir, delay_seconds)
+    behind = F.unix_micros("watermark") - F.unix_micros(F.date_trunc("minute", "event_ts") + F.expr("INTERVAL 1 MINUTE"))
+    return late.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.sum("traffic").cast("bigint").alias("late_traffic"),
+        (F.max(behind) / 1_000_000).cast("double").alias("max_seconds_behind"),
+    )
+
+
 def domain_traffic_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute domain traffic as search-index documents with a stable id per (minute, domain)."""
     from logweave.sinks.search_index import index_documents

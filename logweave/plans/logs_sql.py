@@ -169,3 +169,12 @@ UNIQUE_TOPIC_MESSAGES = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, value
 FROM access_log
 """
+
+LATE_ROWS_PER_HOUR = LATE_LOG_ROWS.replace(
+    "SELECT * FROM seen WHERE",
+    """SELECT date_trunc('hour', event_ts) AS hour, domain, count(*) AS late_messages,
+       CAST(sum(traffic) AS BIGINT) AS late_traffic,
+       CAST(max(epoch_us(watermark) - epoch_us(date_trunc('minute', event_ts) + INTERVAL 1 MINUTE)) / 1000000 AS DOUBLE)
+         AS max_seconds_behind
+FROM seen WHERE""",
+) + "GROUP BY 1, 2\n"
