@@ -26,7 +26,7 @@ from logweave.config import use_utc, work_path
 from logweave.operators.logs import MESSAGE_KEY, clean_rows, is_clean, one_per_message, parse_access_log
 from logweave.operators.traffic import traffic_per_minute
 from logweave.sinks.search_index import DEFAULT_BULK_SIZE, index_documents, write_bulk_files
-from logweave.sources.tables import ACCESS_LOG, read_table, stream_table
+from logweave.sources.tables import ACCESS_LOG, read_table, spread, stream_table
 from logweave.sources.topic import TOPIC_COLUMNS, unique_message_stream
 from logweave.streaming.runner import StreamRun, late_rows_dropped, observed_total, run_append, run_each_batch, save_metrics
 
@@ -163,7 +163,8 @@ def read_result(spark: SparkSession, outputs: TrafficOutputs) -> DataFrame:
 def domain_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic job over the capture table as a batch, with all of its outputs."""
     use_utc(spark)
-    topic = read_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS)
+    # A capture in few large splits is spread over the cores before parsing and staging.
+    topic = spread(read_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS))
     return run_domain_traffic(spark, topic, TrafficOutputs(work_path(spark, "domain_traffic")))
 
 
