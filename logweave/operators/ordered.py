@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.config import shared_dir
+
 # Bucket units from finest to coarsest. Rows are scanned inside the finest bucket.
 DEFAULT_LEVELS = ("millisecond", "second", "hour")
 
@@ -38,12 +40,15 @@ def max_before(
     """
     order_cols = [time_col, *tie_cols]
     bucket_cols = [f"_b{i}" for i in range(len(levels))]
-    rows = df.select("*", *[F.date_trunc(u, F.col(time_col)).alias(b) for u, b in zip(levels, bucket_cols)])
+    shared_dir(df.sparkSession)
+    # The rows feed every level and the final scan; they are materialized once in the shared
+    # checkpoint folder instead of being recomputed from the source for each branch.
+    rows = df.select("*", *[F.date_trunc(u, F.col(time_col)).alias(b) for u, b in zip(levels, bucket_cols)]).checkpoint()
 
     # Maxima of every bucket at every level, then the prefix (strictly earlier buckets) of each
     # level within the next coarser bucket; the coarsest level is scanned over all its rows.
     finest = bucket_cols[0]
-    bucket_max = rows.groupBy(*bucket_cols).agg(F.max(value_col).alias("_m0"))
+    bucket_max = rows.groupBy(*bucket_cols).agg(F.max(value_col).alias("_m0")).checkpoint()
     prefix_tables = []
     current = bucket_max
     for i in range(len(levels)):
