@@ -67,7 +67,11 @@ class TrafficUpsert:
         candidates = clean.select(*MESSAGE_KEY, minute_label("event_ts").alias("window_minute"), "domain", "traffic")
         ledger = self._ledger()
         if ledger is not None:
-            seen = ledger.where(F.col(BATCH_COL) != batch_id).select(*MESSAGE_KEY)
+            # The ledger grows with every increment, the increment is small: first keep only the
+            # ledger keys the increment contains (a semi-join whose small side can be broadcast,
+            # so the ledger is scanned but never shuffled), then drop those from the increment.
+            earlier = ledger.where(F.col(BATCH_COL) != batch_id).select(*MESSAGE_KEY)
+            seen = earlier.join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
             candidates = candidates.join(seen, MESSAGE_KEY, "left_anti")
         candidates.write.mode("overwrite").parquet(os.path.join(self.ledger_path, f"{BATCH_COL}={batch_id}"))
 
