@@ -108,6 +108,18 @@ def traffic_summary(rows: pd.DataFrame) -> dict:
     }
 
 
+def _apply_rows(fn: WindowFunction, schema: str, cols: list[str]):
+    """An Arrow-batched UDF calling ``fn`` on each array of row structs as a pandas frame."""
+    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    @F.pandas_udf(schema)
+    def run(groups: pd.Series) -> pd.DataFrame:
+        out = [fn(pd.DataFrame(list(g), columns=cols)) for g in groups]
+        return pd.DataFrame(out, columns=fields)
+
+    return run, fields
+
+
 def apply_window_function(
     clean: DataFrame,
     fn: WindowFunction,
@@ -116,25 +128,37 @@ def apply_window_function(
     key: str = "domain",
     window: str = "1 minute",
     delay: str = "10 seconds",
+    merge: WindowFunction | None = None,
+    parts: int = 1,
 ) -> DataFrame:
     """``fn(rows)`` once per (window, key) after the watermark has passed the window's end.
 
     The window's rows are gathered in state until it closes (append mode), each message once,
     then handed to ``fn`` as a pandas frame by an Arrow-batched UDF. State holds the rows of open
-    windows only; a single key and window must fit in one task's memory.
+    windows only. With ``merge`` and ``parts > 1`` the rows of a window and key are spread over
+    ``parts`` salted groups (by message), ``fn`` summarizes each part when the window closes, and
+    a chained windowed aggregate gathers the part summaries for ``merge``; then no state entry
+    holds more than about a ``parts``-th of a key's window.
     """
     rows = clean.withWatermark("event_ts", delay)
-    gathered = rows.groupBy(F.window("event_ts", window).alias("w"), key).agg(
-        F.array_distinct(F.collect_list(F.struct(*MESSAGE_KEY, *row_cols))).alias("_rows")
-    )
-    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
-
-    @F.pandas_udf(schema)
-    def run(groups: pd.Series) -> pd.DataFrame:
-        out = [fn(pd.DataFrame(list(g), columns=[*MESSAGE_KEY, *row_cols])) for g in groups]
-        return pd.DataFrame(out, columns=fields)
-
-    applied = gathered.select("w", key, run("_rows").alias("_out"))
+    cols = [*MESSAGE_KEY, *row_cols]
+    run, fields = _apply_rows(fn, schema, cols)
+    if merge is None or parts <= 1:
+        gathered = rows.groupBy(F.window("event_ts", window).alias("w"), key).agg(
+            F.array_distinct(F.collect_list(F.struct(*cols))).alias("_rows")
+        )
+        applied = gathered.select("w", key, run("_rows").alias("_out"))
+    else:
+        salt = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(parts))
+        gathered = rows.groupBy(F.window("event_ts", window).alias("w"), key, salt.alias("_part")).agg(
+            F.array_distinct(F.collect_list(F.struct(*cols))).alias("_rows")
+        )
+        partial = gathered.select("w", key, run("_rows").alias("_p"))
+        merge_run, _ = _apply_rows(merge, schema, fields)
+        regathered = partial.groupBy(F.window(F.window_time("w"), window).alias("w"), key).agg(
+            F.collect_list(F.col("_p")).alias("_parts")
+        )
+        applied = regathered.select("w", key, merge_run("_parts").alias("_out"))
     return applied.select(
         F.date_format("w.start", "yyyy-MM-dd HH:mm").alias("window_minute"), key, *[F.col(f"_out.{f}").alias(f) for f in fields]
     )

@@ -118,3 +118,25 @@ def test_sink_writer_and_partitioned_source_keep_every_row(spark, sf001):
     assert rows(custom_streams.custom_sink_writer(spark, sf001)) == rows(parse_student_lines(spark, sf001))
     replayed = custom_streams.custom_partitioned_source(spark, sf001)
     assert rows(replayed) == rows(read_table(spark, sf001, ACCESS_LOG, ["kafka_partition", "kafka_offset", "kafka_ts", "value"]))
+
+
+def test_window_function_in_parts_equals_whole(spark, sf001, scratch):
+    from logweave.operators.logs import clean_rows, parse_access_log
+    from logweave.sources.tables import ACCESS_LOG, stream_table
+    from logweave.streaming.runner import StreamRun, run_append
+
+    def merge_sums(parts):
+        return {"messages": int(parts["messages"].sum()), "traffic": int(parts["traffic"].sum())}
+
+    def sums(rows):
+        return {"messages": len(rows), "traffic": int(rows["traffic"].sum())}
+
+    results = []
+    for n, merge in ((1, None), (4, merge_sums)):
+        topic = stream_table(spark, sf001, ACCESS_LOG, ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
+        clean = clean_rows(parse_access_log(topic))
+        out = custom_streams.apply_window_function(clean, sums, "messages bigint, traffic bigint", ["traffic"], merge=merge, parts=n)
+        run = StreamRun(os.path.join(scratch, f"out{n}"), os.path.join(scratch, f"ckpt{n}"))
+        run_append(out, run)
+        results.append(rows(spark.read.parquet(run.output)))
+    assert results[0] == results[1] and results[0]
