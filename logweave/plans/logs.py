@@ -215,11 +215,28 @@ def late_rows_per_domain_hour(spark: SparkSession, data_dir: str, delay_seconds:
     )
 
 
-def domain_traffic_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute domain traffic as search-index documents with a stable id per (minute, domain)."""
-    from logweave.sinks.search_index import index_documents
-
-    return index_documents(domain_traffic_per_minute(spark, data_dir))
+def domain_traffic_index_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    index: str = "domain-traffic",
+    bulk_size: int = 1000,
+) -> DataFrame:
+    """Per-minute domain traffic as search-index documents with a stable id per (minute, domain).
+
+    The documents are written once to ``out_dir/documents`` and from there as bulk request files
+    of at most ``bulk_size`` documents to ``out_dir/bulk``, ready to be sent (or sent again: the
+    ids make a resend replace, not add). Returns the written documents.
+    """
+    from logweave.config import work_path
+    from logweave.sinks.search_index import index_documents, write_bulk_files
+
+    out_dir = out_dir or work_path(spark, "index_documents")
+    docs_path = f"{out_dir}/documents"
+    index_documents(domain_traffic_per_minute(spark, data_dir)).write.mode("overwrite").parquet(docs_path)
+    docs = spark.read.parquet(docs_path)
+    write_bulk_files(docs, f"{out_dir}/bulk", index, bulk_size)
+    return docs
 
 
 def partition_log_by_domain(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:

@@ -36,3 +36,13 @@ def test_sender_batches_requests(monkeypatch):
     search_index.send_bulk(rows, "http://index.invalid:9200", bulk_size=3)
     assert [u for u, _ in sent] == ["http://index.invalid:9200/_bulk"] * 3
     assert [b.count("\n") for _, b in sent] == [6, 6, 2]
+
+
+def test_index_documents_job_writes_every_row_once(spark, sf001, scratch):
+    from logweave.plans import logs
+
+    docs = logs.domain_traffic_index_documents(spark, sf001, out_dir=scratch, bulk_size=500)
+    per_minute = logs.domain_traffic_per_minute(spark, sf001)
+    assert docs.count() == per_minute.count() == docs.select("doc_id").distinct().count()
+    bulk_lines = spark.read.text(f"{scratch}/bulk").count()
+    assert bulk_lines == 2 * docs.count()
