@@ -133,3 +133,12 @@ def test_jdbc_replayed_batch_adds_nothing_and_ids_have_no_gaps(spark, scratch):
     deliver_numbered(target, b1, 1, "line_id", cols)
     rows = sorted((r.id, r.name) for r in target.read().collect())
     assert rows == [(0, "s1"), (1, "s3"), (2, "s5"), (3, "s9"), (4, "s10"), (5, "s11"), (6, "s12")]
+
+
+def test_topic_reader_rerun_from_checkpoint_adds_nothing(spark, sf001, scratch):
+    from logweave.streaming.traffic import read_log_topic
+
+    run = StreamRun(os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt"))
+    first = read_log_topic(spark, sf001, run).count()
+    again = read_log_topic(spark, sf001, run)
+    assert again.count() == first == again.select("kafka_partition", "kafka_offset").distinct().count()
