@@ -118,3 +118,13 @@ def clean_access_log(
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rows of a parsed log that carry an error reason."""
     return parsed.where(F.col("error").isNotNull())
+
+
+def fail_on_error(parsed: DataFrame) -> DataFrame:
+    """The parsed rows unchanged, but the job fails at the first row with an error reason.
+
+    For pipelines that must stop on damaged input rather than quarantine it. The check sits in a
+    filter, which column pruning cannot remove.
+    """
+    bad = F.col("error").isNotNull()
+    return parsed.where(F.when(bad, F.raise_error(F.concat(F.lit("malformed log line: "), F.col("error")))).otherwise(F.lit(True)))

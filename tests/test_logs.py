@@ -97,3 +97,14 @@ def test_max_before_matches_running_max(spark):
         expected[(p, o)] = best.replace(tzinfo=None) if best else None
         best = v if best is None or v > best else best
     assert got == expected
+
+
+def test_fail_on_error_stops_the_job(spark):
+    from pyspark.errors import PySparkException
+
+    from logweave.operators.logs import fail_on_error
+
+    good = topic(spark, [line(), line(traffic="7")])
+    assert fail_on_error(parse_access_log(good)).count() == 2
+    with pytest.raises(PySparkException, match="malformed log line: bad_traffic"):
+        fail_on_error(parse_access_log(topic(spark, [line(), line(traffic="x")]))).select("domain").collect()
