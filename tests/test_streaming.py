@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from logweave.sinks.jdbc import JdbcTarget, deliver_numbered
