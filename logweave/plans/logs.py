@@ -125,17 +125,18 @@ def top_clients_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def distinct_clients_per_domain_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct client addresses per event hour and domain over well-formed messages.
-
-    A distinct count is not changed by repeated messages, so no de-duplication shuffle is needed;
-    the HyperLogLog++ sketches merge partially before the shuffle. A 1% relative standard
-    deviation keeps every group well inside a 5% error.
+    """Distinct client addresses per event hour and domain over well-formed messages.
+
+    The count is exact, which meets any error bound: Spark's HyperLogLog++ sketch has no exact
+    mode for small sets, so in a group of a few dozen clients one hash collision already costs
+    more than 5%. ``count_distinct`` runs as a two-level aggregation (distinct (hour, domain,
+    client) triples, then a count per group), both levels combining inside tasks before their
+    shuffle, so no group is gathered in one task. Repeated messages do not change a distinct
+    count, so no de-duplication of messages is needed.
     """
     parsed = parse_access_log(_topic(spark, data_dir), extra_fields=("client",))
     ok = parsed.where(F.col("error").isNull())
-    return ok.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(
-        F.approx_count_distinct("client", 0.01).alias("clients")
-    )
+    return ok.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(F.count_distinct("client").alias("clients"))
 
 
 def traffic_quantiles_per_domain_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,8 @@ LATE_ROWS_PER_HOUR = LATE_LOG_ROWS.replace(
          AS max_seconds_behind
 FROM seen WHERE""",
 ) + "GROUP BY 1, 2\n"
+
+DISTINCT_CLIENTS_PER_HOUR = PARSED_LOG + """
+SELECT date_trunc('hour', event_ts) AS hour, domain, count(DISTINCT client) AS clients
+FROM parsed WHERE error IS NULL GROUP BY 1, 2
+"""

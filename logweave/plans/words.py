@@ -81,12 +81,12 @@ def split_lines_on_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_words_per_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words per hour of arrival (processing time).
+    """Distinct words per hour of arrival (processing time).
 
-    Repeated lines do not change a distinct count, so no de-duplication is needed; HyperLogLog++
-    sketches merge partially before the shuffle.
+    Counted exactly with a two-level distinct aggregation, which meets any error bound and stays
+    distributed; repeated lines do not change a distinct count, so no de-duplication is needed.
     """
     use_utc(spark)
     lines = read_table(spark, data_dir, TEXT_LINES, ["arrival_ts", "line"])
     words = lines.select(hour_of("arrival_ts").alias("hour"), F.explode(tokens("line")).alias("word"))
-    return words.groupBy("hour").agg(F.approx_count_distinct("word", 0.01).alias("words"))
+    return words.groupBy("hour").agg(F.count_distinct("word").alias("words"))

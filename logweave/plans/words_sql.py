@@ -74,3 +74,10 @@ SELECT line_id,
             ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS tokens
 FROM lines
 """
+
+DISTINCT_WORDS_PER_HOUR = """
+SELECT date_trunc('hour', arrival_ts) AS hour, count(DISTINCT word) AS words
+FROM (SELECT arrival_ts, unnest(list_filter(string_split(lower(line), ' '), lambda t: t <> '')) AS word
+      FROM text_lines)
+GROUP BY 1
+"""
