@@ -188,6 +188,23 @@ def owner_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error-level traffic per service plan and event hour, with the number of domains and
+    messages; domains without a lookup row form a null-plan group.
+
+    Traffic is summed per (hour, domain) first, so the lookup join sees one row per domain and
+    hour rather than one per message.
+    """
+    clean = _clean(spark, data_dir)
+    hourly = traffic_per_hour(clean, "domain")
+    planned = with_owner(hourly, _owners(spark, data_dir), ("plan",))
+    return planned.groupBy("hour", "plan").agg(
+        F.sum("traffic").cast("bigint").alias("traffic"),
+        F.count_distinct("domain").alias("domains"),
+        F.sum("messages").cast("bigint").alias("messages"),
+    )
+
+
 def late_log_rows(spark: SparkSession, data_dir: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Clean messages that arrive after the event-time watermark passed the end of their minute.
 

@@ -183,3 +183,10 @@ DISTINCT_CLIENTS_PER_HOUR = PARSED_LOG + """
 SELECT date_trunc('hour', event_ts) AS hour, domain, count(DISTINCT client) AS clients
 FROM parsed WHERE error IS NULL GROUP BY 1, 2
 """
+
+PLAN_TRAFFIC_PER_HOUR = PARSED_LOG + """
+SELECT date_trunc('hour', c.event_ts) AS hour, o.plan, CAST(sum(c.traffic) AS BIGINT) AS traffic,
+       count(DISTINCT c.domain) AS domains, count(*) AS messages
+FROM clean c LEFT JOIN domain_owners o ON c.domain = o.domain
+GROUP BY 1, 2
+"""
