@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from logweave.config import path_exists
 
 BATCH_COL = "batch_id"
+SNAPSHOT_PREFIX = "snapshot="
 
 
 class KeyedTable:
@@ -33,6 +34,14 @@ class KeyedTable:
         """Store one batch's rows; re-running a batch id replaces its folder."""
         batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COL}={batch_id}"))
 
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+        done = [n for n in names if n.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{n}/_SUCCESS"))]
+        return sorted(int(n[len(SNAPSHOT_PREFIX):]) for n in done)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents: per key, the values from the latest batch that wrote it."""
         names = [f.name for f in self.schema.fields]
@@ -40,7 +49,31 @@ class KeyedTable:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
-        df = spark.read.schema(with_batch).parquet(self.path)
+        snapshots = self._snapshots(spark)
+        if snapshots:
+            last = snapshots[-1]
+            base = spark.read.schema(self.schema).parquet(f"{self.path}/{SNAPSHOT_PREFIX}{last}").withColumn(BATCH_COL, F.lit(last))
+            later = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*").where(F.col(BATCH_COL) > last) \
+                if path_exists(spark, self.path) and self._has_batches(spark) else None
+            df = base if later is None else base.unionByName(later)
+        else:
+            df = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*")
         latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
 
+    def _has_batches(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return any(st.getPath().getName().startswith(f"{BATCH_COL}=") for st in fs.listStatus(root))
+
+    def compact(self, spark: SparkSession, through_batch: int) -> None:
+        """Write the contents as of ``through_batch`` as a snapshot; later reads start from it."""
+        current = self.read(spark)
+        later_keys = None
+        if self._has_batches(spark):
+            with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
+            later_keys = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*").where(F.col(BATCH_COL) > through_batch)
+        if later_keys is not None and later_keys.limit(1).count():
+            raise ValueError(f"batches after {through_batch} exist; compact through the last committed batch")
+        current.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOT_PREFIX}{through_batch}")

@@ -56,7 +56,9 @@ class TrafficUpsert:
         """
         if not path_exists(self.spark, self.table.path):
             return None
-        rows = self.spark.read.schema(RESULT_SCHEMA + f", {BATCH_COL} bigint").parquet(self.table.path)
+        rows = self.spark.read.schema(RESULT_SCHEMA + f", {BATCH_COL} bigint").option("basePath", self.table.path).parquet(
+            f"{self.table.path}/{BATCH_COL}=*"
+        )
         rows = rows.where(F.col(BATCH_COL) < batch_id).join(touched.select(*KEY), KEY, "left_semi")
         return rows.groupBy(*KEY).agg(F.max_by("traffic", BATCH_COL).alias("traffic"))
 

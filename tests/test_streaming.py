@@ -141,3 +141,17 @@ def test_topic_reader_rerun_from_checkpoint_adds_nothing(spark, sf001, scratch):
     first = read_log_topic(spark, sf001, run).count()
     again = read_log_topic(spark, sf001, run)
     assert again.count() == first == again.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_keyed_table_compaction_keeps_contents(spark, scratch):
+    from logweave.sinks.keyed import KeyedTable
+
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    table = KeyedTable(os.path.join(scratch, "t"), ["k"], schema)
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 3)], schema), 1)
+    before = sorted(map(tuple, table.read(spark).collect()))
+    table.compact(spark, 1)
+    table.write_batch(spark.createDataFrame([("b", 5), ("c", 6)], schema), 2)
+    assert before == [("a", 3), ("b", 2)]
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3), ("b", 5), ("c", 6)]
