@@ -42,22 +42,41 @@ class KeyedTable:
         done = [n for n in names if n.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{n}/_SUCCESS"))]
         return sorted(int(n[len(SNAPSHOT_PREFIX):]) for n in done)
 
+    def rows_before(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame | None:
+        """Stored rows with their batch id, as of the batches before ``batch_id`` (all when None):
+        the newest snapshot before it plus the batch folders after that snapshot."""
+        if not path_exists(spark, self.path):
+            return None
+        with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
+        limit = batch_id if batch_id is not None else None
+        snapshots = [n for n in self._snapshots(spark) if limit is None or n < limit]
+        parts = []
+        start = -1
+        if snapshots:
+            start = snapshots[-1]
+            parts.append(
+                spark.read.schema(self.schema).parquet(f"{self.path}/{SNAPSHOT_PREFIX}{start}").withColumn(BATCH_COL, F.lit(start).cast("long"))
+            )
+        if self._has_batches(spark):
+            batches = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*")
+            batches = batches.where(F.col(BATCH_COL) > start)
+            if limit is not None:
+                batches = batches.where(F.col(BATCH_COL) < limit)
+            parts.append(batches)
+        if not parts:
+            return None
+        df = parts[0]
+        for p in parts[1:]:
+            df = df.unionByName(p)
+        return df
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents: per key, the values from the latest batch that wrote it."""
         names = [f.name for f in self.schema.fields]
         values = [n for n in names if n not in self.keys]
-        if not path_exists(spark, self.path):
+        df = self.rows_before(spark)
+        if df is None:
             return spark.createDataFrame([], self.schema)
-        with_batch = StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
-        snapshots = self._snapshots(spark)
-        if snapshots:
-            last = snapshots[-1]
-            base = spark.read.schema(self.schema).parquet(f"{self.path}/{SNAPSHOT_PREFIX}{last}").withColumn(BATCH_COL, F.lit(last))
-            later = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*").where(F.col(BATCH_COL) > last) \
-                if path_exists(spark, self.path) and self._has_batches(spark) else None
-            df = base if later is None else base.unionByName(later)
-        else:
-            df = spark.read.schema(with_batch).option("basePath", self.path).parquet(f"{self.path}/{BATCH_COL}=*")
         latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
 
@@ -68,7 +87,13 @@ class KeyedTable:
         return any(st.getPath().getName().startswith(f"{BATCH_COL}=") for st in fs.listStatus(root))
 
     def compact(self, spark: SparkSession, through_batch: int) -> None:
-        """Write the contents as of ``through_batch`` as a snapshot; later reads start from it."""
+        """Write the contents as of ``through_batch`` as a snapshot; later reads start from it.
+
+        A snapshot that already exists is complete (it carries a success marker), so compacting the
+        same batch again does nothing.
+        """
+        if through_batch in self._snapshots(spark):
+            return
         current = self.read(spark)
         later_keys = None
         if self._has_batches(spark):

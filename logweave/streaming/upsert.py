@@ -12,7 +12,8 @@ production). For each increment the job
 
 Every write goes to a folder named by the batch id and replaces it when the batch runs again, and
 the duplicate check and the previous totals both ignore the batch's own earlier attempt, so
-re-running an increment leaves the table unchanged.
+re-running an increment leaves the table unchanged. Every ``compact_every`` increments the result
+table is compacted into a snapshot, so reading history stays bounded.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ RESULT_SCHEMA = "window_minute string, domain string, traffic bigint"
 class TrafficUpsert:
     """Merge increments of topic messages into a keyed per-minute traffic table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 24):
         self.spark = spark
+        self.compact_every = compact_every
         self.ledger_path = os.path.join(root, "ledger")
         self.table = KeyedTable(os.path.join(root, "result"), KEY, spark.createDataFrame([], RESULT_SCHEMA).schema)
 
@@ -51,15 +53,14 @@ class TrafficUpsert:
     def _totals_before(self, batch_id: int, touched: DataFrame) -> DataFrame | None:
         """Latest totals of the ``touched`` keys as of the batches before ``batch_id``.
 
-        Only rows of touched keys reach the aggregation (a semi-join), so an increment that
-        corrects a few old minutes aggregates only those minutes' history.
+        History is read from the newest snapshot before the batch plus the batch folders after
+        it, and only rows of touched keys reach the aggregation (a semi-join), so an increment
+        that corrects a few old minutes aggregates only those minutes' recent history.
         """
-        if not path_exists(self.spark, self.table.path):
+        rows = self.table.rows_before(self.spark, batch_id)
+        if rows is None:
             return None
-        rows = self.spark.read.schema(RESULT_SCHEMA + f", {BATCH_COL} bigint").option("basePath", self.table.path).parquet(
-            f"{self.table.path}/{BATCH_COL}=*"
-        )
-        rows = rows.where(F.col(BATCH_COL) < batch_id).join(touched.select(*KEY), KEY, "left_semi")
+        rows = rows.join(touched.select(*KEY), KEY, "left_semi")
         return rows.groupBy(*KEY).agg(F.max_by("traffic", BATCH_COL).alias("traffic"))
 
     def merge(self, topic: DataFrame, batch_id: int) -> None:
@@ -86,6 +87,8 @@ class TrafficUpsert:
         else:
             total = F.col("_delta")
         self.table.write_batch(delta.select(*KEY, total.cast("bigint").alias("traffic")), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact(self.spark, batch_id)
 
     def read(self) -> DataFrame:
         """The result table: one row per (window_minute, domain) with its current total."""

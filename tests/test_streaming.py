@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logweave.sinks.jdbc import JdbcTarget, deliver_numbered
@@ -107,8 +109,9 @@ def test_windowed_word_count_across_batches_equals_batch_count(spark, scratch):
     assert got == expected
 
 
-def test_upsert_increments_correct_totals_and_rerun_is_idempotent(spark, scratch):
-    upsert = TrafficUpsert(spark, os.path.join(scratch, "upsert"))
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_upsert_increments_correct_totals_and_rerun_is_idempotent(spark, scratch, compact_every):
+    upsert = TrafficUpsert(spark, os.path.join(scratch, "upsert"), compact_every=compact_every)
     first = [(0, 0, BASE, log_line(5, 10)), (0, 1, BASE, log_line(70, 1))]
     second = [(0, 0, BASE, log_line(5, 10)), (0, 2, BASE, log_line(6, 5))]  # a repeat and a late message
     upsert.merge(spark.createDataFrame(first, TOPIC_SCHEMA), 0)
