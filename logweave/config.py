@@ -26,9 +26,15 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh private one only if unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session that has none gets a fresh private one. On a cluster that would leave each
+    machine with its own part of the data, so there the setting is required.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if spark.conf.get("spark.master", "local").split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="logweave-")
         spark.conf.set(CHECKPOINT_CONF, path)
     try:

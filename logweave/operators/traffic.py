@@ -35,8 +35,13 @@ def traffic_per_hour(clean: DataFrame, by: str = "domain") -> DataFrame:
 
 
 def sliding_traffic(clean: DataFrame, length: str = "5 minutes", every: str = "1 minute") -> DataFrame:
-    """``(window_start, window_end, domain, traffic)`` over sliding event-time windows."""
-    agg = clean.groupBy(F.window("event_ts", length, every).alias("w"), "domain").agg(
+    """``(window_start, window_end, domain, traffic)`` over sliding event-time windows.
+
+    Rows are summed per step first, so only those few sums are copied into the windows they lie in.
+    ``length`` is a multiple of ``every``.
+    """
+    steps = clean.groupBy(F.window("event_ts", every).alias("step"), "domain").agg(F.sum("traffic").alias("traffic"))
+    agg = steps.groupBy(F.window(F.col("step.start"), length, every).alias("w"), "domain").agg(
         F.sum("traffic").alias("traffic")
     )
     return agg.select(

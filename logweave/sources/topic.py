@@ -74,12 +74,6 @@ def unique_messages(topic: DataFrame) -> DataFrame:
     return topic.distinct()
 
 
-def unique_message_stream(topic: DataFrame, horizon: str = "10 minutes") -> DataFrame:
-    """Stream form of :func:`unique_messages`: a repeat is recognised within ``horizon`` of arrival
-    time; older dedup state is dropped, so state stays bounded."""
-    return topic.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-
-
 def from_offsets(topic: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after each partition's start offset.
 

@@ -1,7 +1,7 @@
 """Streams of comma-separated integer messages: windowed sums and a two-sink fan-out.
 
 Messages carry ``(msg_id, arrival_ts, value)``; ``arrival_ts`` is the processing time. Repeated
-captures of a message id are dropped with bounded state.
+captures of a message id count once, however late they come.
 """
 
 from __future__ import annotations
@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 from logweave.config import use_utc, work_path
 from logweave.operators.numbers import SMALL_TAG, good_tokens, message_sums, route_small_big
 from logweave.sources.tables import NUMBER_LINES, stream_table
-from logweave.streaming.runner import StreamRun, run_each_batch, run_keyed
-
-DEDUP_DELAY = "1 minute"
-
-
-def unique_messages(msgs: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated captures of a message id within ``delay`` of its arrival time."""
-    return msgs.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["msg_id"])
+from logweave.streaming.recount import run_recounted
+from logweave.streaming.runner import StreamRun, run_each_batch
 
 
 def window_sums(msgs: DataFrame, length: str = "5 seconds") -> DataFrame:
@@ -42,12 +36,15 @@ def _number_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, NUMBER_LINES, ["msg_id", "arrival_ts", "value"])
 
 
+def run_window_sums(spark: SparkSession, msgs: DataFrame, run: StreamRun | None = None) -> DataFrame:
+    """Run the windowed sums over a stream of messages and return the result table's contents."""
+    run = run or StreamRun(work_path(spark, "number_sums"), work_path(spark, "checkpoints"))
+    return run_recounted(spark, msgs, run, window_sums, ["window_start"], "msg_id")
+
+
 def window_number_sum(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Sum of all good integers per five-second window, with the number of bad tokens."""
-    run = run or StreamRun(work_path(spark, "number_sums"), work_path(spark, "checkpoints"))
-    sums = window_sums(unique_messages(_number_stream(spark, data_dir)))
-    _, table = run_keyed(sums, run, ["window_start"])
-    return table.read(spark)
+    return run_window_sums(spark, _number_stream(spark, data_dir), run)
 
 
 def write_two_sinks(raw_path: str, small_path: str):
@@ -64,7 +61,7 @@ def write_two_sinks(raw_path: str, small_path: str):
         try:
             batch.select("msg_id", "value").write.mode("overwrite").parquet(os.path.join(raw_path, f"batch_id={batch_id}"))
             small = route_small_big(good_tokens(batch)).where(F.col("tag") == SMALL_TAG)
-            small.select("msg_id", F.col("token").alias("value")).write.mode("overwrite").parquet(
+            small.select("msg_id", "pos", F.col("token").alias("value")).write.mode("overwrite").parquet(
                 os.path.join(small_path, f"batch_id={batch_id}")
             )
         finally:
@@ -73,12 +70,22 @@ def write_two_sinks(raw_path: str, small_path: str):
     return handle
 
 
-def fan_out_two_sinks(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """One stream of messages feeding a raw sink and a small-value sink; returns both sinks' rows."""
+def run_fan_out(spark: SparkSession, msgs: DataFrame, run: StreamRun | None = None) -> DataFrame:
+    """Feed both sinks from a stream of messages; return their rows, repeated captures once.
+
+    Both sinks keep every row that arrives. Repeats are removed when the sinks are read, so no
+    state has to decide which message is a first copy.
+    """
     run = run or StreamRun(work_path(spark, "fan_out"), work_path(spark, "checkpoints"))
     raw_path, small_path = os.path.join(run.output, "raw"), os.path.join(run.output, "small")
-    run_each_batch(unique_messages(_number_stream(spark, data_dir)), run, write_two_sinks(raw_path, small_path))
-    schema = "msg_id bigint, value string"
-    raw = spark.read.schema(schema).parquet(raw_path).select(F.lit("raw").alias("sink"), "msg_id", "value")
-    small = spark.read.schema(schema).parquet(small_path).select(F.lit("small").alias("sink"), "msg_id", "value")
-    return raw.unionByName(small)
+    run_each_batch(msgs, run, write_two_sinks(raw_path, small_path))
+    raw = spark.read.schema("msg_id bigint, value string").parquet(raw_path).select("msg_id", "value").distinct()
+    small = spark.read.schema("msg_id bigint, pos int, value string").parquet(small_path).select("msg_id", "pos", "value").distinct()
+    return raw.select(F.lit("raw").alias("sink"), "msg_id", "value").unionByName(
+        small.select(F.lit("small").alias("sink"), "msg_id", "value")
+    )
+
+
+def fan_out_two_sinks(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """One stream of messages feeding a raw sink and a small-value sink; returns both sinks' rows."""
+    return run_fan_out(spark, _number_stream(spark, data_dir), run)

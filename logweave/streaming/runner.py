@@ -68,13 +68,17 @@ def run_append(
     available_now: bool = True,
     interval: str = DEFAULT_TRIGGER,
     partition_by: Sequence[str] = (),
+    wait: bool = True,
 ) -> StreamingQuery:
-    """Append the stream's rows to a file table; the file sink commits each batch exactly once."""
+    """Append the stream's rows to a file table; the file sink commits each batch exactly once.
+
+    With ``available_now`` and ``wait`` it returns once all available input is processed.
+    """
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", run.checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     query = _trigger(writer, available_now, interval).start(run.output)
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
         run.metrics["late_rows_dropped"] = late_rows_dropped(query)
     return query
@@ -108,11 +112,12 @@ def run_each_batch(
     output_mode: str = "append",
     available_now: bool = True,
     interval: str = DEFAULT_TRIGGER,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Run a stream through a ``foreachBatch`` handler that must be idempotent per batch id."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint).foreachBatch(handler)
     query = _trigger(writer, available_now, interval).start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 

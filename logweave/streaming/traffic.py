@@ -21,13 +21,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweave.config import use_utc, work_path
 from logweave.operators.logs import MESSAGE_KEY, clean_rows, is_clean, one_per_message, parse_access_log
 from logweave.operators.traffic import traffic_per_minute
 from logweave.sinks.search_index import DEFAULT_BULK_SIZE, index_documents, write_bulk_files
 from logweave.sources.tables import ACCESS_LOG, read_table, spread, stream_table
-from logweave.sources.topic import TOPIC_COLUMNS, unique_message_stream
+from logweave.sources.topic import TOPIC_COLUMNS, unique_messages
 from logweave.streaming.runner import StreamRun, late_rows_dropped, observed_total, run_append, run_each_batch, save_metrics
 
 WATERMARK_DELAY = "10 seconds"
@@ -84,26 +85,25 @@ def closed_minutes(clean: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     )
 
 
-def run_domain_traffic(
-    spark: SparkSession,
+def start_domain_traffic(
     topic: DataFrame,
     outputs: TrafficOutputs,
     delay: str = WATERMARK_DELAY,
     bulk_size: int = DEFAULT_BULK_SIZE,
     index: str = INDEX_NAME,
-    available_now: bool = True,
-) -> DataFrame:
-    """Run the traffic job on a capture table or a topic stream; return the result table."""
-    use_utc(spark)
-    if not topic.isStreaming:
-        return _run_batch(spark, topic, outputs, bulk_size, index)
+    available_now: bool = False,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the traffic job on a topic stream: the queries of the quarantine and of the result.
 
+    Both run until they are stopped, or with ``available_now`` until they have read what is there.
+    """
     parsed = _parsed_with_line(topic)
     # The quarantine is an audit trail of malformed lines as they arrive; it keeps no state.
-    run_append(
+    quarantine = run_append(
         parsed.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS),
         StreamRun(outputs.quarantine, os.path.join(outputs.checkpoints, "quarantine")),
         available_now=available_now,
+        wait=False,
     )
     # Messages read, counted across tasks per micro-batch and reported in the query progress.
     observed = parsed.observe("messages_read", F.count(F.lit(1)).alias("messages"))
@@ -118,11 +118,29 @@ def run_domain_traffic(
             batch.unpersist()
 
     run = StreamRun(outputs.result, os.path.join(outputs.checkpoints, "result"))
-    query = run_each_batch(minutes, run, deliver, output_mode="append", available_now=available_now)
-    if available_now:
-        run.metrics["late_rows_dropped"] = late_rows_dropped(query)
-        run.metrics["messages_read"] = observed_total(query, "messages_read", "messages")
-        save_metrics(spark, run)
+    return quarantine, run_each_batch(minutes, run, deliver, output_mode="append", available_now=available_now, wait=False)
+
+
+def run_domain_traffic(
+    spark: SparkSession,
+    topic: DataFrame,
+    outputs: TrafficOutputs,
+    delay: str = WATERMARK_DELAY,
+    bulk_size: int = DEFAULT_BULK_SIZE,
+    index: str = INDEX_NAME,
+) -> DataFrame:
+    """Run the traffic job over a capture table, or over what a topic stream holds now, and return
+    the result table. :func:`start_domain_traffic` runs it continuously."""
+    use_utc(spark)
+    if not topic.isStreaming:
+        return _run_batch(spark, topic, outputs, bulk_size, index)
+    queries = start_domain_traffic(topic, outputs, delay, bulk_size, index, available_now=True)
+    for query in queries:
+        query.awaitTermination()
+    run = StreamRun(outputs.result, os.path.join(outputs.checkpoints, "result"))
+    run.metrics["late_rows_dropped"] = late_rows_dropped(queries[1])
+    run.metrics["messages_read"] = observed_total(queries[1], "messages_read", "messages")
+    save_metrics(spark, run)
     return read_result(spark, outputs)
 
 
@@ -175,18 +193,22 @@ def domain_traffic_per_minute_stream(spark: SparkSession, data_dir: str, outputs
     return run_domain_traffic(spark, topic, outputs or TrafficOutputs(work_path(spark, "domain_traffic_stream")))
 
 
-def read_log_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """Read the topic from its earliest message as text, each message once, into a table.
+def run_topic_reader(spark: SparkSession, topic: DataFrame, run: StreamRun) -> DataFrame:
+    """Store a topic stream's messages as they arrive; return them once each.
 
-    The stream's checkpoint records the consumed positions; a restart continues from there.
+    Every row is kept, whatever order topic partitions progress in; repeated captures are removed
+    when the table is read. The checkpoint records the consumed positions, so a restart goes on.
     """
+    run_append(topic.select(*TOPIC_COLUMNS), run)
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    return unique_messages(spark.read.schema(schema).parquet(run.output))
+
+
+def read_log_topic(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Read the topic from its earliest message as text, each message once, into a table."""
     use_utc(spark)
     run = run or StreamRun(work_path(spark, "log_topic"), work_path(spark, "checkpoints"))
-    topic = stream_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS)
-    run_append(unique_message_stream(topic).select(*TOPIC_COLUMNS), run)
-    return spark.read.schema("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string").parquet(
-        run.output
-    )
+    return run_topic_reader(spark, stream_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS), run)
 
 
 def mirror_records(topic: DataFrame) -> DataFrame:

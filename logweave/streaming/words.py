@@ -2,10 +2,9 @@
 
 The stream carries ``(line_id, arrival_ts, line)``; ``arrival_ts`` is the time a line was picked
 up, i.e. processing time, stored with the row so results are reproducible. Repeated captures of a
-line (same ``line_id``, same arrival time) are dropped with bounded state
-(``dropDuplicatesWithinWatermark``). Counts are emitted in update mode as windows change and land
-in a table keyed by (window_start, word), so the table always holds the latest count per window
-and word, the last window included.
+line (same ``line_id``, same arrival time) count once. The windows that a batch touches are counted
+anew (see :mod:`logweave.streaming.recount`) and land in a table keyed by (window_start, word), so
+the table holds the latest count per window and word in whatever order files or partitions arrive.
 """
 
 from __future__ import annotations
@@ -16,18 +15,12 @@ from pyspark.sql import functions as F
 from logweave.config import use_utc, work_path
 from logweave.functions.text import COMMA, split_trimmed, word_runs
 from logweave.sources.tables import TEXT_LINES, stream_table
-from logweave.streaming.runner import StreamRun, run_keyed
+from logweave.streaming.recount import run_recounted
+from logweave.streaming.runner import StreamRun
 
-# How far behind the newest arrival time a repeated line may still arrive and be recognised.
-DEDUP_DELAY = "1 minute"
 WORD_KEY = ["window_start", "word"]
 
 
-def unique_line_stream(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated captures of a line id, keeping state only within ``delay`` of arrival time."""
-    return lines.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["line_id"])
-
-
 def windowed_word_count(lines: DataFrame, words: Column, length: str, slide: str | None = None) -> DataFrame:
     """``(window_start, window_end, word, count)`` of ``words`` (an array column) per window."""
     exploded = lines.select("arrival_ts", F.explode(words).alias("word"))
@@ -56,9 +49,8 @@ def run_word_count(
     """Run a windowed word count stream into a keyed table and return the table's contents."""
     use_utc(spark)
     run = run or StreamRun(work_path(spark, "word_counts"), work_path(spark, "checkpoints"))
-    counts = windowed_word_count(unique_line_stream(lines), words, length, slide)
-    _, table = run_keyed(counts, run, WORD_KEY, available_now=available_now)
-    return table.read(spark)
+    count = lambda rows: windowed_word_count(rows, words, length, slide)
+    return run_recounted(spark, lines, run, count, WORD_KEY, "line_id", available_now)
 
 
 def _text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
