@@ -177,6 +177,8 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max
         F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("n")
     )
     ids = save(ids.where("leads").select("doc_id", (F.col("n") > 1).alias("repeated")), "leaders")
+    # The ids grow with the documents, so they are never broadcast: the rows move once, at any size.
+    ids = ids.hint("merge")
     single = docs.join(ids.where("NOT repeated"), "doc_id", "left_semi")
     repeated = docs.join(ids.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL"))

@@ -18,9 +18,11 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ from logweave.llm.text import bound_batches, map_batches, read_documents, save
 THRESHOLD = 0.7
 FIT_ROWS = 20_000
 FEATURES = 4_096
-LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS = 4
+LEAST_Z = 2.5
 BEGINNINGS = (4, 5)
 RIDGE = 1e-5
 FAIRNESS = 10.0
@@ -86,34 +89,43 @@ def _select_features(sample: DataFrame) -> list[str]:
     )
     a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
     z = (F.log(a / (totals[0] + 1)) - F.log(b / (totals[1] + 1))) / F.sqrt(1 / a + 1 / b)
-    best = counts.where(F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS).orderBy(F.desc(F.abs(z)), "feature")
+    telling = (F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) & (F.abs(z) >= LEAST_Z)
+    best = counts.where(telling).orderBy(F.desc(F.abs(z)), "feature")
     chosen = [r.feature for r in best.select("feature").limit(FEATURES).collect()]
     return list(dict.fromkeys([*chosen, *_features(_SWAPS)]))
 
 
-def fit(rows: list[list[int]], toxic: np.ndarray, swapped: list[tuple[list[int], list[int]]], n: int) -> np.ndarray:
+class Entries(NamedTuple):
+    """Which features the texts have: one entry for each text and feature of it."""
+
+    text: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray) -> Entries:
+        """The entries of a column of feature lists."""
+        lengths = pc.list_value_length(lists).to_numpy()
+        return cls(np.repeat(np.arange(len(lists), dtype=np.int32), lengths), pc.list_flatten(lists).to_numpy())
+
+
+def fit(known: Entries, toxic: np.ndarray, lost: Entries, gained: Entries, n: int) -> np.ndarray:
     """Weights of ``n`` features and, last, the intercept, by gradient steps with momentum scaling.
 
-    ``rows`` has each text's features. ``swapped`` has, for each text that names a group, the
-    features that only the original has and those that only its counterfactual copy has.
+    ``known`` has each text's features. ``lost`` and ``gained`` have those that only a text or only
+    its counterfactual copy has.
     """
-    def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64)
-
-    row, column = flat(rows)
-    lost_at, lost = flat([a for a, _ in swapped])
-    gained_at, gained = flat([b for _, b in swapped])
+    rows = len(toxic)
+    pairs = max(1, len(np.union1d(lost.text, gained.text)))
     weights, mean, square = np.zeros(n + 1), np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, STEPS + 1):
-        logits = np.bincount(row, weights[column], len(rows)) + weights[n]
+        logits = np.bincount(known.text, weights[known.feature], rows) + weights[n]
         error = 1 / (1 + np.exp(-logits)) - toxic
-        slope = np.bincount(column, error[row], n + 1) / len(rows)
+        slope = np.bincount(known.feature, error[known.text], n + 1) / rows
         slope[n] = error.mean()
         slope[:n] += RIDGE * weights[:n]
-        if swapped:
-            change = np.bincount(gained_at, weights[gained], len(swapped)) - np.bincount(lost_at, weights[lost], len(swapped))
-            both = np.bincount(gained, change[gained_at], n + 1) - np.bincount(lost, change[lost_at], n + 1)
-            slope += 2 * FAIRNESS * both / len(swapped)
+        change = np.bincount(gained.text, weights[gained.feature], rows) - np.bincount(lost.text, weights[lost.feature], rows)
+        unfair = np.bincount(gained.feature, change[gained.text], n + 1) - np.bincount(lost.feature, change[lost.text], n + 1)
+        slope += 2 * FAIRNESS * unfair / pairs
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
@@ -144,14 +156,16 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
             kinds = {k: pa.array(v, pa.list_(pa.int32())) for k, v in found.items()}
             yield pa.RecordBatch.from_pydict({"toxic": batch.column(1), **kinds})
 
-    rows = map_batches(sample, encode, "toxic int, row array<int>, lost array<int>, gained array<int>").toArrow().to_pydict()
-    swapped = [(a, b) for a, b in zip(rows["lost"], rows["gained"]) if a or b]
-    weights = fit(rows["row"], np.array(rows["toxic"], float), swapped, len(names))
+    rows = map_batches(sample, encode, "toxic int, row array<int>, lost array<int>, gained array<int>").toArrow()
+    known, lost, gained = (Entries.of(rows[c]) for c in ("row", "lost", "gained"))
+    weights = fit(known, rows["toxic"].to_numpy(), lost, gained, len(names))
     return {f: float(w) for f, w in zip([*names, ""], weights) if f == "" or abs(w) > 1e-4}
 
 
 def toxicity_score(text: Column, weights: dict[str, float]) -> Column:
     """The probability that a text is toxic, between 0 and 1."""
+    if not weights:
+        return F.lit(0.0)
 
     class WordWeights(defaultdict):
         """By word: its features that have a weight. Most words have none."""
