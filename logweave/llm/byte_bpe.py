@@ -35,7 +35,7 @@ from logweave.llm.token_counts import PRE_TOKEN, frequent_pre_tokens
 RANKS = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 16_384
 CACHE_SIZE = 1_000_000
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,10 +56,18 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed, and held in the plan, once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fold_merges(word: Column, ranks: Column) -> Column:
     """The ids of a non-empty word, with built-in functions only; ``ranks`` comes from ``rank_map``."""
+    return _bind(ranks, lambda bound: _folded(word, bound))
+
+
+def _folded(word: Column, ranks: Column) -> Column:
     rank = lambda token: F.try_element_at(F.get(ranks, (F.crc32(token) % BUCKETS).cast("int")), token)
-    bind = lambda value, use: F.transform(F.array(value), use)[0]
     union = lambda parts, i: F.concat(F.get(parts, i), F.get(parts, i + 1))
 
     def merge_lowest(parts: Column) -> Column:
@@ -70,7 +78,7 @@ def fold_merges(word: Column, ranks: Column) -> Column:
             merged = F.concat(F.slice(parts, 1, at - 1), F.array(union(parts, at - 1)), F.slice(parts, at + 2, F.size(parts)))
             return F.when(F.array_min(found).isNull(), parts).otherwise(merged)
 
-        return F.when(F.size(parts) < 2, parts).otherwise(bind(unions, merge))
+        return F.when(F.size(parts) < 2, parts).otherwise(_bind(unions, merge))
 
     single = F.regexp_extract_all(F.hex(F.encode(word, "UTF-8")), F.lit(".."), 0)
     folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), single, lambda parts, _: merge_lowest(parts))
