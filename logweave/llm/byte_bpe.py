@@ -17,6 +17,7 @@ each; special tokens do not exist, their strings are ordinary text.
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import uuid
 import zlib
@@ -34,8 +35,10 @@ from logweave.llm.token_counts import PRE_TOKEN, frequent_pre_tokens
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 16_384
+FREQUENT_LENGTH = 24
 CACHE_SIZE = 1_000_000
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
+LONG_PIECE = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,6 +96,8 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > LONG_PIECE:
+        return _merge_long(piece, ranks)
     never = len(ranks) + 256
     parts = [piece[i : i + 1] for i in range(len(piece))]
     unions = [ranks.get(piece[i : i + 2], never) for i in range(len(piece) - 1)]
@@ -107,6 +112,36 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for a long piece, with the unions in a heap, so that time grows little faster than length."""
+    size = len(piece)
+    ends, before, whole = list(range(1, size + 1)), list(range(-1, size - 1)), [True] * size
+    unions: list[tuple[int, int, int]] = []
+
+    def offer(start: int, end: int) -> None:
+        if (rank := ranks.get(piece[start:end])) is not None:
+            heapq.heappush(unions, (rank, start, end))
+
+    for i in range(size - 1):
+        offer(i, i + 2)
+    while unions:
+        _, start, end = heapq.heappop(unions)
+        middle = ends[start]
+        if not whole[start] or middle >= size or ends[middle] != end:
+            continue  # one of the two has been merged since
+        ends[start], whole[middle] = end, False
+        if end < size:
+            before[end] = start
+            offer(start, ends[end])
+        if before[start] >= 0:
+            offer(before[start], end)
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at : ends[at]]])
+        at = ends[at]
+    return ids
+
+
 class _Encoded(dict):
     """Ids by piece, as the bytes of 32-bit numbers; at first the frequent words'."""
 
@@ -141,8 +176,12 @@ def encode_texts(docs: DataFrame, rank_file: str, frequent_words: int = FREQUENT
     """``docs`` with a new column ``token_ids``, replacing any column of that name."""
     spark = docs.sparkSession
     ranks = read_ranks(rank_file)
-    words = spark.createDataFrame([(w,) for w in frequent_pre_tokens(docs, frequent_words)], "word string")
-    folded = words.select("word", fold_merges(F.col("word"), rank_map(ranks)).alias("ids")).toArrow().to_pydict()
+    chosen = [w for w in frequent_pre_tokens(docs, frequent_words) if len(w) <= FREQUENT_LENGTH]
+    # Merging can only make tokens that are part of a word, so the literal needs no others.
+    parts = {b[i:j] for b in (w.encode("utf-8") for w in chosen) for i in range(len(b)) for j in range(i + 1, len(b) + 1)}
+    literal = rank_map({p: ranks[p] for p in parts & ranks.keys()})
+    words = spark.createDataFrame([(w,) for w in chosen], "word string")
+    folded = words.select("word", fold_merges(F.col("word"), literal).alias("ids")).toArrow().to_pydict()
     frequent = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(folded["word"], folded["ids"])}
     shared = spark.sparkContext.broadcast((uuid.uuid4().hex, frequent, ranks))
     bound_batches(spark)

@@ -60,7 +60,9 @@ def test_ids_equal_the_library(spark, texts):
 
     path = tokenizer_file(byte_bpe.RANKS)
     library = tiktoken.Encoding("own", pat_str=token_counts.PRE_TOKEN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
-    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rng = random.Random(2)
+    long = [(-i, "".join(rng.choices("thereandaob", k=n))) for i, n in enumerate((199, 201, 5_000, 100_000), 1)]
+    rows = spark.createDataFrame([*texts.items(), *long], "doc_id long, text string")
     for r in byte_bpe.encode_texts(rows, path).collect():
         assert r.token_ids == library.encode_ordinary(r.text)
     words = spark.createDataFrame([(" thereanon",), ("ñíó",), ("a",)], "word string")
