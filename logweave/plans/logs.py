@@ -20,78 +20,81 @@ from logweave.operators.logs import (
 )
 from logweave.operators.ordered import max_before
 from logweave.operators.relational import bounded_broadcast, top_n_per_group
-from logweave.operators.traffic import sliding_traffic, traffic_per_hour, traffic_per_minute, with_owner
+from logweave.operators.traffic import sliding_traffic, total, traffic_per_hour, traffic_per_minute, with_owner
 from logweave.sources.tables import ACCESS_LOG, DOMAIN_OWNERS, read_table
 
 WATERMARK_DELAY_SECONDS = 10
 
 
-def _topic(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def read_topic(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The raw messages of the capture with their key and ``extra`` columns."""
     use_utc(spark)
     return read_table(spark, data_dir, ACCESS_LOG, [*MESSAGE_KEY, *extra, "value"])
 
 
-def _clean(spark: SparkSession, data_dir: str, extra_fields: tuple[str, ...] = (), keep_ts: bool = False) -> DataFrame:
+def read_clean(spark: SparkSession, data_dir: str, extra_fields: tuple[str, ...] = (), keep_ts: bool = False) -> DataFrame:
+    """Clean error-level messages of the capture, each once."""
     keep = (*MESSAGE_KEY, "kafka_ts") if keep_ts else tuple(MESSAGE_KEY)
-    topic = _topic(spark, data_dir, *(["kafka_ts"] if keep_ts else []))
+    topic = read_topic(spark, data_dir, *(["kafka_ts"] if keep_ts else []))
     return clean_access_log(topic, keep=keep, extra_fields=extra_fields)
 
 
-def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain lookup, broadcast while it is small."""
     return bounded_broadcast(read_table(spark, data_dir, DOMAIN_OWNERS, ["domain", "owner", "plan", "region"]))
 
 
 def parse_access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, parsed into level, event time, domain and traffic, with an error reason."""
-    parsed = parse_access_log(_topic(spark, data_dir))
+    parsed = parse_access_log(read_topic(spark, data_dir))
     return one_per_message(parsed).select(*MESSAGE_KEY, "level", "event_ts", "domain", "traffic", "error")
 
 
 def clean_access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed error-level messages as ``(kafka_partition, kafka_offset, event_ts, domain, traffic)``."""
-    return _clean(spark, data_dir)
+    return read_clean(spark, data_dir)
 
 
 def log_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed messages per reason and broker-arrival hour, to watch input quality."""
-    parsed = parse_access_log(_topic(spark, data_dir, "kafka_ts"), keep=(*MESSAGE_KEY, "kafka_ts"))
+    parsed = parse_access_log(read_topic(spark, data_dir, "kafka_ts"), keep=(*MESSAGE_KEY, "kafka_ts"))
     bad = one_per_message(parsed.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "kafka_ts", "error"))
     return bad.groupBy("error", hour_of("kafka_ts").alias("kafka_hour")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def domain_traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: error-level traffic per event-time minute and domain."""
-    return traffic_per_minute(_clean(spark, data_dir))
+    return traffic_per_minute(read_clean(spark, data_dir))
 
 
 def domain_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error-level traffic and message count per event hour and domain."""
-    return traffic_per_hour(_clean(spark, data_dir), "domain").select("hour", "domain", "traffic", "messages")
+    return traffic_per_hour(read_clean(spark, data_dir), "domain").select("hour", "domain", "traffic", "messages")
 
 
 def country_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error-level traffic and message count per reporting country and event hour."""
-    clean = _clean(spark, data_dir, extra_fields=("country",))
+    clean = read_clean(spark, data_dir, extra_fields=("country",))
     return traffic_per_hour(clean, "country").select("hour", "country", "traffic", "messages")
 
 
 def domain_traffic_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute error-level traffic per domain, in windows starting every minute."""
-    return sliding_traffic(_clean(spark, data_dir))
+    return sliding_traffic(read_clean(spark, data_dir))
 
 
 def level_counts_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed messages of every level per event hour and domain, with their traffic."""
-    parsed = parse_access_log(_topic(spark, data_dir))
+    parsed = parse_access_log(read_topic(spark, data_dir))
     ok = one_per_message(parsed.where(F.col("error").isNull()).drop("error"))
     return ok.groupBy(hour_of("event_ts").alias("hour"), "domain", "level").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("traffic").cast("bigint").alias("traffic")
+        F.count(F.lit(1)).alias("messages"), total().alias("traffic")
     )
 
 
 def error_share_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of error-level messages among well-formed messages per event hour and domain."""
-    parsed = parse_access_log(_topic(spark, data_dir))
+    parsed = parse_access_log(read_topic(spark, data_dir))
     ok = one_per_message(parsed.where(F.col("error").isNull()).drop("error"))
     counts = ok.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -109,16 +112,16 @@ def top_minutes_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_domains_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten domains with the most error-level traffic in each event hour."""
-    hourly = traffic_per_hour(_clean(spark, data_dir), "domain")
+    hourly = traffic_per_hour(read_clean(spark, data_dir), "domain")
     top = top_n_per_group(hourly, ["hour"], [F.col("traffic").desc(), F.col("domain").asc()], 10)
     return top.select("hour", "rank", "domain", "traffic")
 
 
 def top_clients_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five clients sending the most error-level traffic to each domain per event hour."""
-    clean = _clean(spark, data_dir, extra_fields=("client",))
+    clean = read_clean(spark, data_dir, extra_fields=("client",))
     per_client = clean.groupBy(hour_of("event_ts").alias("hour"), "domain", "client").agg(
-        F.sum("traffic").cast("bigint").alias("traffic")
+        total().alias("traffic")
     )
     top = top_n_per_group(per_client, ["hour", "domain"], [F.col("traffic").desc(), F.col("client").asc()], 5)
     return top.select("hour", "domain", "rank", "client", "traffic")
@@ -134,7 +137,7 @@ def distinct_clients_per_domain_hour_approx(spark: SparkSession, data_dir: str)
     shuffle, so no group is gathered in one task. Repeated messages do not change a distinct
     count, so no de-duplication of messages is needed.
     """
-    parsed = parse_access_log(_topic(spark, data_dir), extra_fields=("client",))
+    parsed = parse_access_log(read_topic(spark, data_dir), extra_fields=("client",))
     ok = parsed.where(F.col("error").isNull())
     return ok.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(F.count_distinct("client").alias("clients"))
 
@@ -145,7 +148,7 @@ def traffic_quantiles_per_domain_hour_approx(spark: SparkSession, data_dir: str)
     ``percentile_approx`` keeps a mergeable quantile summary per group (accuracy 10,000: rank error
     at most n/10,000) and returns values that occur in the group.
     """
-    clean = _clean(spark, data_dir)
+    clean = read_clean(spark, data_dir)
     q = F.percentile_approx("traffic", [0.5, 0.95, 0.99], 10000)
     agg = clean.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(q.alias("q"))
     return agg.select("hour", "domain", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
@@ -157,7 +160,7 @@ def heavy_domains_per_hour_approx(spark: SparkSession, data_dir: str, share: flo
     Counts per (hour, domain) are exact and combine partially before the shuffle; the hour totals
     are a second small aggregate joined back, so no hour's rows are ever gathered in one task.
     """
-    clean = _clean(spark, data_dir).select(hour_of("event_ts").alias("hour"), "domain")
+    clean = read_clean(spark, data_dir).select(hour_of("event_ts").alias("hour"), "domain")
     counts = clean.groupBy("hour", "domain").agg(F.count(F.lit(1)).alias("messages"))
     totals = counts.groupBy("hour").agg(F.sum("messages").alias("_n"))
     return (
@@ -170,7 +173,7 @@ def heavy_domains_per_hour_approx(spark: SparkSession, data_dir: str, share: flo
 def domain_traffic_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute domain traffic with owner, plan and region from the domain lookup."""
     per_minute = domain_traffic_per_minute(spark, data_dir)
-    return with_owner(per_minute, _owners(spark, data_dir)).select(
+    return with_owner(per_minute, read_owners(spark, data_dir)).select(
         "window_minute", "domain", "traffic", "owner", "plan", "region"
     )
 
@@ -181,10 +184,10 @@ def owner_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Traffic is first summed per (hour, domain), so the lookup join sees one row per domain and hour
     rather than one per message.
     """
-    hourly = traffic_per_hour(_clean(spark, data_dir), "domain")
-    owned = with_owner(hourly, _owners(spark, data_dir), ("owner",))
+    hourly = traffic_per_hour(read_clean(spark, data_dir), "domain")
+    owned = with_owner(hourly, read_owners(spark, data_dir), ("owner",))
     return owned.groupBy("hour", "owner").agg(
-        F.sum("traffic").cast("bigint").alias("traffic"), F.count_distinct("domain").alias("domains")
+        total().alias("traffic"), F.count_distinct("domain").alias("domains")
     )
 
 
@@ -195,11 +198,11 @@ def plan_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Traffic is summed per (hour, domain) first, so the lookup join sees one row per domain and
     hour rather than one per message.
     """
-    clean = _clean(spark, data_dir)
+    clean = read_clean(spark, data_dir)
     hourly = traffic_per_hour(clean, "domain")
-    planned = with_owner(hourly, _owners(spark, data_dir), ("plan",))
+    planned = with_owner(hourly, read_owners(spark, data_dir), ("plan",))
     return planned.groupBy("hour", "plan").agg(
-        F.sum("traffic").cast("bigint").alias("traffic"),
+        total().alias("traffic"),
         F.count_distinct("domain").alias("domains"),
         F.sum("messages").cast("bigint").alias("messages"),
     )
@@ -212,7 +215,7 @@ def late_log_rows(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
     (kafka_ts, kafka_partition, kafka_offset), minus the delay. The running maximum is a
     distributed prefix scan (:func:`logweave.operators.ordered.max_before`).
     """
-    clean = _clean(spark, data_dir, keep_ts=True)
+    clean = read_clean(spark, data_dir, keep_ts=True)
     scanned = max_before(clean, "kafka_ts", ["kafka_partition", "kafka_offset"], "event_ts", "_seen")
     watermark = F.col("_seen") - F.make_interval(secs=F.lit(delay_seconds))
     window_end = F.date_trunc("minute", "event_ts") + F.expr("INTERVAL 1 MINUTE")
@@ -228,7 +231,7 @@ def late_rows_per_domain_hour(spark: SparkSession, data_dir: str, delay_seconds:
     behind = F.unix_micros("watermark") - F.unix_micros(F.date_trunc("minute", "event_ts") + F.expr("INTERVAL 1 MINUTE"))
     return late.groupBy(hour_of("event_ts").alias("hour"), "domain").agg(
         F.count(F.lit(1)).alias("late_messages"),
-        F.sum("traffic").cast("bigint").alias("late_traffic"),
+        total().alias("late_traffic"),
         (F.max(behind) / 1_000_000).cast("double").alias("max_seconds_behind"),
     )
 
@@ -261,14 +264,14 @@ def partition_log_by_domain(spark: SparkSession, data_dir: str, partitions: int
     """Clean rows laid out so that all rows of a domain sit in one partition."""
     from logweave.operators.layout import partition_by_key
 
-    return partition_by_key(_clean(spark, data_dir), ["domain"], partitions)
+    return partition_by_key(read_clean(spark, data_dir), ["domain"], partitions)
 
 
 def range_partition_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Clean rows laid out in partitions of disjoint, ordered event-time ranges (unsorted inside)."""
     from logweave.operators.layout import partition_by_range
 
-    return partition_by_range(_clean(spark, data_dir), ["event_ts"], partitions)
+    return partition_by_range(read_clean(spark, data_dir), ["event_ts"], partitions)
 
 
 def rebalance_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:

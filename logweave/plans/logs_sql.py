@@ -21,6 +21,7 @@ typed AS (
               THEN timezone('UTC', try_strptime(f[4], '%Y-%m-%d %H:%M:%S')) END AS event_ts,
          f[6] AS domain,
          CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS traffic,
+         f[1] AS source,
          f[2] AS country,
          f[5] AS client,
          len(f) AS n_fields
@@ -42,6 +43,12 @@ PARSED_ACCESS_LOG = PARSED_LOG + """
 SELECT kafka_partition, kafka_offset, level, event_ts, domain, traffic, error FROM parsed
 """
 
+LOG_HISTORY = PARSED_LOG + """
+SELECT kafka_partition, kafka_offset, date_trunc('hour', event_ts) AS hour, event_ts, source, country, level, client,
+       domain, traffic
+FROM parsed WHERE error IS NULL
+"""
+
 CLEAN_ACCESS_LOG = PARSED_LOG + """
 SELECT kafka_partition, kafka_offset, event_ts, domain, traffic FROM clean
 """

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.config import work_path
 from logweave.operators.partitions import map_with_resource
 from logweave.operators.students import is_header, parse_student_line
 from logweave.sources.tables import STUDENT_LINES, read_table
@@ -23,9 +24,15 @@ def _lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return df.distinct().where(~is_header())
 
 
-def parse_student_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-header line parsed into name, age and gender, with an error reason when it fails."""
-    return parse_student_line(_lines(spark, data_dir))
+def parse_student_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every non-header line parsed into name, age and gender, with an error reason when it fails.
+
+    Lines with an error are also written, unchanged, to the ``quarantine`` folder with their reason.
+    """
+    lines = _lines(spark, data_dir)
+    failed = parse_student_line(lines, keep=("line_id", "line")).where(F.col("error").isNotNull())
+    failed.select("line_id", "line", "error").write.mode("overwrite").parquet(quarantine or work_path(spark, "failed_students"))
+    return parse_student_line(lines)
 
 
 def parsed_students(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

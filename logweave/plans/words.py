@@ -90,3 +90,13 @@ def distinct_words_per_hour_approx(spark: SparkSession, data_dir: str) -> DataFr
     lines = read_table(spark, data_dir, TEXT_LINES, ["arrival_ts", "line"])
     words = lines.select(hour_of("arrival_ts").alias("hour"), F.explode(tokens("line")).alias("word"))
     return words.groupBy("hour").agg(F.count_distinct("word").alias("words"))
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, the files that hold it, how often, and on which lines."""
+    lines = unique_lines(spark, data_dir, "source_file", "line_no")
+    words = lines.select("source_file", "line_no", F.explode(tokens("line")).alias("word"))
+    per_line = words.groupBy("word", "source_file", "line_no").agg(F.count("*").alias("count"))
+    return per_line.groupBy("word", "source_file").agg(
+        F.sum("count").alias("count"), F.sort_array(F.collect_list("line_no")).alias("lines")
+    )

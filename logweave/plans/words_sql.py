@@ -81,3 +81,12 @@ FROM (SELECT arrival_ts, unnest(list_filter(string_split(lower(line), ' '), lamb
       FROM text_lines)
 GROUP BY 1
 """
+
+WORD_INDEX = """
+WITH words AS (
+  SELECT source_file, line_no, unnest(list_filter(string_split(lower(line), ' '), lambda t: t <> '')) AS word
+  FROM (SELECT DISTINCT ON (line_id) * FROM text_lines)
+)
+SELECT word, source_file, count(*) AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM words GROUP BY 1, 2
+"""

@@ -1,110 +1,106 @@
-"""Per-minute domain traffic kept up to date as late messages arrive, merged by key.
-
-The topic is processed in increments (micro-batches of a stream; hourly on a schedule in
-production). For each increment the job
-
-1. parses and cleans the new messages and drops those already counted, looking them up in a
-   *ledger* of counted message keys (so a repeat counts once even in a later increment);
-2. records the increment's new messages in the ledger under its batch id;
-3. adds their traffic to the previous totals of the (minute, domain) keys they touch and writes
-   those totals to the result table (a :class:`~logweave.sinks.keyed.KeyedTable`: the newest
-   batch's row of a key wins, new keys are inserted, nothing is deleted).
-
-Every write goes to a folder named by the batch id and replaces it when the batch runs again, and
-the duplicate check and the previous totals both ignore the batch's own earlier attempt, so
-re-running an increment leaves the table unchanged. Every ``compact_every`` increments the result
-table is compacted into a snapshot, so reading history stays bounded.
+"""Tables kept up to date as messages arrive late: typed log history and per-minute traffic.
+
+The topic is processed in increments of arrival time, as a schedule would run them. Messages are
+stored by event hour (see :class:`~logweave.sinks.history.HistoryTable`), each once, even if its
+repeat arrives in a later increment. Traffic is then computed anew for just the hours an increment
+touched and replaces their totals, so late messages correct earlier ones, and running an increment
+again changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import path_exists, use_utc, work_path
-from logweave.functions.parse import minute_label
-from logweave.operators.logs import MESSAGE_KEY, clean_rows, one_per_message, parse_access_log
-from logweave.sinks.keyed import BATCH_COL, KeyedTable
-from logweave.sources.tables import ACCESS_LOG, stream_table
+from logweave.functions.parse import hour_of
+from logweave.operators.logs import MESSAGE_KEY, clean_access_log, parse_access_log
+from logweave.operators.traffic import traffic_per_minute
+from logweave.sinks.history import HOUR, HistoryTable, hour_key, replace_partitions
+from logweave.sources.tables import ACCESS_LOG, read_table
 from logweave.sources.topic import TOPIC_COLUMNS
-from logweave.streaming.runner import StreamRun, run_each_batch
 
-KEY = ["window_minute", "domain"]
-LEDGER_SCHEMA = "kafka_partition int, kafka_offset bigint, window_minute string, domain string, traffic bigint"
+INCREMENT_HOURS = 6
+_KEY = "kafka_partition int, kafka_offset bigint"
+CLEAN_SCHEMA = f"{_KEY}, event_ts timestamp, domain string, traffic bigint"
+HISTORY_SCHEMA = (
+    f"{_KEY}, event_ts timestamp, source string, country string, level string, client string, domain string, traffic bigint"
+)
 RESULT_SCHEMA = "window_minute string, domain string, traffic bigint"
 
 
+def arrival_increments(topic: DataFrame, hours: int = INCREMENT_HOURS) -> Iterator[tuple[int, DataFrame]]:
+    """The messages of each stretch of ``hours`` of arrival time, oldest first, with its number."""
+    number = F.coalesce(F.floor(F.unix_seconds("kafka_ts") / (3600 * hours)), F.lit(0))
+    for row in topic.select(number.alias("n")).distinct().orderBy("n").collect():
+        yield row.n, topic.where(number == row.n)
+
+
 class TrafficUpsert:
-    """Merge increments of topic messages into a keyed per-minute traffic table under ``root``."""
+    """Per-minute traffic under ``root``, merged from increments of topic messages."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 24):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.compact_every = compact_every
-        self.ledger_path = os.path.join(root, "ledger")
-        self.table = KeyedTable(os.path.join(root, "result"), KEY, spark.createDataFrame([], RESULT_SCHEMA).schema)
-
-    def _ledger(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.ledger_path):
-            return None
-        return self.spark.read.schema(LEDGER_SCHEMA + f", {BATCH_COL} bigint").parquet(self.ledger_path)
-
-    def _totals_before(self, batch_id: int, touched: DataFrame) -> DataFrame | None:
-        """Latest totals of the ``touched`` keys as of the batches before ``batch_id``.
-
-        History is read from the newest snapshot before the batch plus the batch folders after
-        it, and only rows of touched keys reach the aggregation (a semi-join), so an increment
-        that corrects a few old minutes aggregates only those minutes' recent history.
-        """
-        rows = self.table.rows_before(self.spark, batch_id)
-        if rows is None:
-            return None
-        rows = rows.join(touched.select(*KEY), KEY, "left_semi")
-        return rows.groupBy(*KEY).agg(F.max_by("traffic", BATCH_COL).alias("traffic"))
-
-    def merge(self, topic: DataFrame, batch_id: int) -> None:
-        """Merge one increment of topic rows; safe to call again with the same batch id."""
+        self.messages = HistoryTable(spark, os.path.join(root, "messages"), CLEAN_SCHEMA, MESSAGE_KEY)
+        self.result = os.path.join(root, "result")
+
+    def merge(self, topic: DataFrame, increment: int) -> None:
+        """Merge one increment of topic rows; safe to call again with the same number."""
         use_utc(self.spark)
-        clean = one_per_message(clean_rows(parse_access_log(topic)))
-        candidates = clean.select(*MESSAGE_KEY, minute_label("event_ts").alias("window_minute"), "domain", "traffic")
-        ledger = self._ledger()
-        if ledger is not None:
-            # The ledger grows with every increment, the increment is small: first keep only the
-            # ledger keys the increment contains (a semi-join whose small side can be broadcast,
-            # so the ledger is scanned but never shuffled), then drop those from the increment.
-            earlier = ledger.where(F.col(BATCH_COL) != batch_id).select(*MESSAGE_KEY)
-            seen = earlier.join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
-            candidates = candidates.join(seen, MESSAGE_KEY, "left_anti")
-        candidates.write.mode("overwrite").parquet(os.path.join(self.ledger_path, f"{BATCH_COL}={batch_id}"))
-
-        new = self.spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(self.ledger_path, f"{BATCH_COL}={batch_id}"))
-        delta = new.groupBy(*KEY).agg(F.sum("traffic").alias("_delta"))
-        before = self._totals_before(batch_id, delta)
-        if before is not None:
-            delta = delta.join(before, KEY, "left")
-            total = F.coalesce(F.col("traffic"), F.lit(0)) + F.col("_delta")
-        else:
-            total = F.col("_delta")
-        self.table.write_batch(delta.select(*KEY, total.cast("bigint").alias("traffic")), batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact(self.spark, batch_id)
+        hours = self.messages.add(clean_access_log(topic, dedupe=False), "event_ts", increment)
+        if hours:
+            totals = traffic_per_minute(self.messages.read(hours))
+            key = hour_key(F.to_timestamp("window_minute", "yyyy-MM-dd HH:mm"))
+            replace_partitions(totals.withColumn(HOUR, key), self.result, HOUR)
 
     def read(self) -> DataFrame:
-        """The result table: one row per (window_minute, domain) with its current total."""
-        return self.table.read(self.spark)
+        """One row per (window_minute, domain) with its current total."""
+        if not path_exists(self.spark, self.result):
+            return self.spark.createDataFrame([], RESULT_SCHEMA)
+        return self.spark.read.schema(f"{RESULT_SCHEMA}, {HOUR} string").parquet(self.result).drop(HOUR)
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS)
 
 
 def domain_traffic_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, root: str | None = None, increment_hours: int = INCREMENT_HOURS
 ) -> DataFrame:
-    """Stream the topic capture in increments and merge each into the keyed result table."""
-    use_utc(spark)
-    root = root or work_path(spark, "traffic_upsert")
-    upsert = TrafficUpsert(spark, root)
-    topic = stream_table(spark, data_dir, ACCESS_LOG, TOPIC_COLUMNS, max_files_per_trigger)
-    run_each_batch(topic, StreamRun(os.path.join(root, "result"), os.path.join(root, "_checkpoint")), upsert.merge)
+    """Merge the topic capture, one stretch of arrival time after another, into the traffic table."""
+    upsert = TrafficUpsert(spark, root or work_path(spark, "traffic_upsert"))
+    for increment, messages in arrival_increments(_topic(spark, data_dir), increment_hours):
+        upsert.merge(messages, increment)
     return upsert.read()
+
+
+class LogHistory:
+    """Well-formed messages of every level by event hour, and malformed ones by arrival hour."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.messages = HistoryTable(spark, os.path.join(root, "messages"), HISTORY_SCHEMA, MESSAGE_KEY)
+        self.quarantine = HistoryTable(
+            spark, os.path.join(root, "quarantine"), f"{_KEY}, kafka_ts timestamp, value string, error string", MESSAGE_KEY
+        )
+
+    def load(self, topic: DataFrame, increment: int) -> None:
+        """Store one increment of topic rows; safe to call again with the same number."""
+        fields = ("source", "country", "client")
+        parsed = parse_access_log(topic, keep=tuple(TOPIC_COLUMNS), extra_fields=fields)
+        self.messages.add(parsed.where("error IS NULL"), "event_ts", increment)
+        self.quarantine.add(parsed.where("error IS NOT NULL"), "kafka_ts", increment)
+
+
+def log_history_table(
+    spark: SparkSession, data_dir: str, root: str | None = None, increment_hours: int = INCREMENT_HOURS
+) -> DataFrame:
+    """Load the topic capture into a typed history table, one stretch of arrival time after another."""
+    history = LogHistory(spark, root or work_path(spark, "log_history"))
+    for increment, messages in arrival_increments(_topic(spark, data_dir), increment_hours):
+        history.load(messages, increment)
+    fields = ("event_ts", "source", "country", "level", "client", "domain", "traffic")
+    return history.messages.read().select(*MESSAGE_KEY, hour_of("event_ts").alias("hour"), *fields)

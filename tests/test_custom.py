@@ -99,10 +99,10 @@ def test_resource_opened_and_closed_once_per_partition(spark, scratch):
 
 
 def test_window_function_equals_native(spark, sf001):
-    from logweave.plans.logs import _clean
+    from logweave.plans.logs import read_clean
 
     got = rows(custom_streams.custom_window_function(spark, sf001))
-    clean = _clean(spark, sf001, extra_fields=("client",))
+    clean = read_clean(spark, sf001, extra_fields=("client",))
     wm = clean.agg(F.max("event_ts")).first()[0]
     closed = clean.where(F.date_trunc("minute", "event_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(wm) - F.expr("INTERVAL 10 SECONDS"))
     native = closed.groupBy(F.date_format(F.date_trunc("minute", "event_ts"), "yyyy-MM-dd HH:mm").alias("window_minute"), "domain").agg(

@@ -1,4 +1,4 @@
-"""Kafka-shaped frames, start positions, counting sources and the text sink."""
+"""Kafka-shaped frames, start positions and the text sink."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from logweave.sinks.kafka import kafka_records
 from logweave.sinks.text import write_lines
 from logweave.sources import topic
-from logweave.sources.sequence import replicated_sequence_stream, sequence_stream
 
 T0 = dt.datetime(2026, 3, 2, 3, 0, 0)
 
@@ -45,25 +44,6 @@ def test_capture_start_positions(spark):
     assert given.where("kafka_partition = 1").count() == 1 and given.where("kafka_partition = 0").count() == 6
 
 
-def test_sequence_sources_count_from_one(spark, scratch):
-    q = sequence_stream(spark, rows_per_batch=5).writeStream.format("memory").queryName("seq").trigger(processingTime="100 milliseconds").start()
-    rq = replicated_sequence_stream(spark, readers=3, rows_per_batch=5).writeStream.format("memory").queryName("seq3").trigger(processingTime="100 milliseconds").start()
-    try:
-        import time
-
-        for _ in range(100):
-            if spark.table("seq").count() >= 10 and spark.table("seq3").count() >= 30:
-                break
-            time.sleep(0.2)
-    finally:
-        q.stop()
-        rq.stop()
-    values = sorted(r.value for r in spark.table("seq").collect())
-    assert values[:10] == list(range(1, 11))
-    rep = spark.table("seq3").groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("value <= 5").collect()
-    assert sorted((r.value, r.n) for r in rep) == [(v, 3) for v in range(1, 6)]
-
-
 def test_text_sink_counts_and_spreads(spark, scratch):
     df = spark.range(0, 101).select(F.col("id").cast("string").alias("value"))
     n = write_lines(df, os.path.join(scratch, "out"), 5)

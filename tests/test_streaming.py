@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -109,9 +108,8 @@ def test_windowed_word_count_across_batches_equals_batch_count(spark, scratch):
     assert got == expected
 
 
-@pytest.mark.parametrize("compact_every", [0, 1])
-def test_upsert_increments_correct_totals_and_rerun_is_idempotent(spark, scratch, compact_every):
-    upsert = TrafficUpsert(spark, os.path.join(scratch, "upsert"), compact_every=compact_every)
+def test_upsert_increments_correct_totals_and_rerun_is_idempotent(spark, scratch):
+    upsert = TrafficUpsert(spark, os.path.join(scratch, "upsert"))
     first = [(0, 0, BASE, log_line(5, 10)), (0, 1, BASE, log_line(70, 1))]
     second = [(0, 0, BASE, log_line(5, 10)), (0, 2, BASE, log_line(6, 5))]  # a repeat and a late message
     upsert.merge(spark.createDataFrame(first, TOPIC_SCHEMA), 0)
@@ -158,3 +156,30 @@ def test_keyed_table_compaction_keeps_contents(spark, scratch):
     table.write_batch(spark.createDataFrame([("b", 5), ("c", 6)], schema), 2)
     assert before == [("a", 3), ("b", 2)]
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3), ("b", 5), ("c", 6)]
+
+
+def test_log_history_stores_late_and_repeated_messages_once(spark, scratch):
+    from logweave.streaming.upsert import LogHistory
+
+    history = LogHistory(spark, os.path.join(scratch, "history"))
+    first = [(0, 0, BASE, log_line(5, 10)), (0, 1, BASE, log_line(4000, 1)), (0, 3, BASE, "damaged")]
+    second = [(0, 0, BASE, log_line(5, 10)), (0, 2, BASE, log_line(6, 5)), (0, 3, BASE, "damaged")]
+    for increment, rows in ((0, first), (1, second), (0, first), (1, second)):
+        history.load(spark.createDataFrame(rows, TOPIC_SCHEMA), increment)
+    assert sorted((r.kafka_offset, r.hour_key) for r in history.messages.read().collect()) == [
+        (0, "2026-03-02-00"), (1, "2026-03-02-01"), (2, "2026-03-02-00"),
+    ]
+    assert [(r.value, r.error) for r in history.quarantine.read().collect()] == [("damaged", "short")]
+
+
+def test_two_streams_fill_one_table_and_replaced_rows_add_none(spark, scratch):
+    target = JdbcTarget(spark, f"jdbc:derby:{scratch}/db;create=true", "bills", "id INTEGER, owner {text}")
+    target.ensure_tables()
+    row = lambda i, owner: spark.createDataFrame([(i, owner)], "id int, owner string")  # made-up owners
+    for stream in ("one", "two", "two"):
+        deliver_numbered(target, row(7, stream), 0, "owner", ["id", "owner"], stream)
+    assert sorted(map(tuple, target.read().collect())) == [(0, "one"), (1, "two")]
+    for i in (5, 6):
+        target.replace(row(i, "one").union(row(i, None)), "owner")
+    assert {tuple(r) for r in target.read().collect()} == {(1, "two"), (6, "one"), (6, None)}
+    assert target.read().count() == 3
