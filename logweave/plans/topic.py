@@ -34,9 +34,9 @@ def log_topic_from_offsets(
     Without ``offsets``, every partition starts a third of the way in (floor of its distinct
     offset count divided by three), computed on the cluster.
     """
-    topic = unique_messages(_capture(spark, data_dir))
+    topic = _capture(spark, data_dir)
     starts = offsets_table(spark, offsets) if offsets is not None else fraction_starts(topic)
-    return from_offsets(topic, starts)
+    return unique_messages(from_offsets(topic, starts))
 
 
 def log_topic_from_timestamp(spark: SparkSession, data_dir: str, start: datetime = DEFAULT_START) -> DataFrame:

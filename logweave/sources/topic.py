@@ -78,10 +78,10 @@ def from_offsets(topic: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after each partition's start offset.
 
     ``starts`` holds ``(kafka_partition, start_offset)``; partitions without a row start at their
-    earliest offset. It has one row per partition; adaptive execution measures it at run time
-    and broadcasts it when small, without a separate counting pass.
+    earliest offset. It has one row per partition of the topic, however many messages there are, so
+    it is broadcast and the messages stay where they are read.
     """
-    joined = topic.join(starts.select("kafka_partition", "start_offset"), "kafka_partition", "left")
+    joined = topic.join(F.broadcast(starts.select("kafka_partition", "start_offset")), "kafka_partition", "left")
     return joined.where(F.col("start_offset").isNull() | (F.col("kafka_offset") >= F.col("start_offset"))).select(
         *topic.columns
     )
@@ -108,4 +108,4 @@ def from_timestamp(topic: DataFrame, start_ts) -> DataFrame:
     """Messages from each partition's first message at or after ``start_ts``; partitions with
     no such message contribute nothing."""
     starts = timestamp_starts(topic, start_ts)
-    return topic.join(starts, "kafka_partition").where(F.col("kafka_offset") >= F.col("start_offset")).select(*topic.columns)
+    return topic.join(F.broadcast(starts), "kafka_partition").where(F.col("kafka_offset") >= F.col("start_offset")).select(*topic.columns)

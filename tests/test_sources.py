@@ -50,3 +50,11 @@ def test_text_sink_counts_and_spreads(spark, scratch):
     assert n == 101
     assert len([f for f in os.listdir(os.path.join(scratch, "out")) if f.startswith("part-")]) == 5
     assert sorted(int(r.value) for r in spark.read.text(os.path.join(scratch, "out")).collect()) == list(range(101))
+
+
+def test_start_offsets_do_not_move_the_messages(spark):
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    df = spark.createDataFrame([(0, o, T0, "m") for o in range(6)], schema)
+    for found in (topic.from_offsets(df, topic.fraction_starts(df)), topic.from_timestamp(df, T0)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
