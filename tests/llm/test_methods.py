@@ -202,6 +202,16 @@ def test_language_model_is_a_distribution_and_beats_the_baseline(spark, sf001):
     assert sums[0] > sums[1]
 
 
+def test_words_are_predicted_from_the_words_before_them(spark):
+    # Made-up texts of two words; "new" stands for all others.
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(["a b", "a b", "b", "a a b", "b b", "a"])], "doc_id long, text string")
+    texts = [" ".join(words) for n in range(7) for words in itertools.product(["a", "b", "new"], repeat=n)]
+    rows = pitman_yor.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), training).collect()
+    scores = {texts[r.doc_id]: r.score for r in rows}
+    assert scores["a b"] > scores["b a"] + 1 and scores["a a b"] > scores["a b a"]
+    assert 0.97 < sum(10**s for s in scores.values()) < 1
+
+
 def test_url_model_tells_held_out_urls(spark):
     # Made-up hosts: the rules cover some of each kind.
     urls = [(i, f"http://{'cheap-pills' if i % 2 else 'daily-news'}{i}.example.{'net' if i % 3 else 'com'}/{'x' if i % 2 else 'en'}/{i}") for i in range(600)]
