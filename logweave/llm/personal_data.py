@@ -136,7 +136,7 @@ def _examples(text: str, spans: list[Span]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def train_tagger(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray] | None:
-    """A tagger trained on the pattern matches of at most about ``fit_texts`` stretches of text."""
+    """A tagger trained on the pattern matches of at most ``fit_texts`` different stretches of text."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +144,7 @@ def train_tagger(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.nd
             yield pa.RecordBatch.from_pydict({"part": pa.array([p[: 4 * tagger.WINDOW] for p in found], pa.string())})
 
     parts = map_batches(docs.select("text").where(F.col("text").rlike("[0-9@]")), label, "part string")
-    some = parts.orderBy(F.xxhash64("part"), "part").limit(fit_texts).collect()
+    some = parts.distinct().orderBy(F.xxhash64("part"), "part").limit(fit_texts).collect()
     rng = np.random.default_rng(0)
     windows = []
     for row in some:

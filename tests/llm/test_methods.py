@@ -146,6 +146,13 @@ def test_tagger_learns_spellings_the_patterns_miss(spark):
     assert personal_data.find_spans([text], model) == [([], [personal_data.Span(2, 9, 28)])]
 
 
+def test_repeated_lines_take_one_place_in_training(spark, monkeypatch):
+    monkeypatch.setattr(span_tagger, "train", lambda x, tags, kinds: {"examples": len(x)})
+    # Made-up lines, many times each, and one made-up address.
+    rows = [(f"line {i % 20}",) for i in range(2000)] + [("write to someone@example.org",)]
+    assert personal_data.train_tagger(spark.createDataFrame(rows, "text string"), 21) == {"examples": 22}
+
+
 def test_tagger_slopes():
     rng = np.random.default_rng(1)
     x, tags = rng.integers(0, span_tagger.CLASSES, (3, 7)), np.array([[0, 1, 2, 2, 0, 3, 4]] * 3)
