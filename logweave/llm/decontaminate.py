@@ -34,7 +34,7 @@ from logweave.llm.text import bound_batches, lower_ascii, read_documents, words_
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 31
+RADIUS = 39
 BLOCKS = 8
 ITEMS_AT_ONCE = 2_000
 

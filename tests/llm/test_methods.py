@@ -119,6 +119,16 @@ def test_benchmark_items_changed_a_little_are_found_and_others_are_not():
         assert not decontaminate.find_items(index, f"{around} {' '.join(item.split()[:30])} {around}")
 
 
+def test_no_item_just_similar_enough_is_lost():
+    rng = random.Random(4)
+    items = [(i, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(59))) for i in range(2000)]
+    index = decontaminate.build_index(items)
+    for i, item in items:
+        words = item.split()
+        words[0] = words[30] = "changed"  # 49 of 61 shingles stay shared
+        assert [m["item_id"] for m in decontaminate.find_items(index, " ".join(words))] == [i]
+
+
 def test_patterns_equal_plain_expressions():
     def luhn(d):
         return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
