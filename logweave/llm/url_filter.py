@@ -1,14 +1,14 @@
 """URL filter: host and path rules first, a character language model for what they leave open.
 
 The longest rule that fits a URL decides. The URLs that rules accept and reject are also what two
-variable-order Markov models of characters learn from. A URL that no rule fits is judged by the
+variable-order Markov models of characters learn from, whole with query and fragment. A URL that no rule fits is judged by the
 difference of its log likelihoods under the two, divided by its length; the least difference that
 accepts it is calibrated on ruled URLs that the models have not learnt from.
 
 Counts are summed by Spark into hash tables of fixed size, so what is broadcast never grows.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, fits no rule and
-has a difference of zero; repeated rows are judged each. Without ruled URLs of both kinds, the
+is judged by its characters alone; repeated rows are judged each. Without ruled URLs of both kinds, the
 models do not tell and the rest is allowed.
 """
 
@@ -41,6 +41,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def whole_url(url: Column) -> Column:
+    """A URL with all its parts, its scheme and host in small letters; empty for a null."""
+    url = F.coalesce(url, F.lit(""))
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.concat(F.translate(start, UPPER, LOWER), F.substr(url, F.length(start) + 1))
+
+
 def longest_rule(host: Column, path: Column, rules: dict[str, str] = RULES) -> Column:
     """The longest rule that fits, or null. A rule fits its host and all hosts below it."""
     found = F.lit(None).cast("string")
@@ -130,15 +137,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row of ``pages``."""
     bound_batches(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path"))
+    split = pages.select("page_id", host.alias("host"), path.alias("path"), whole_url(F.col("url")).alias("text"))
     ruled = split.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     allows = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
-    text = F.concat("host", "path")
-    known = ruled.where("rule IS NOT NULL").select(text.alias("text"), allows.alias("accepted"))
+    known = ruled.where("rule IS NOT NULL").select("text", allows.alias("accepted"))
     for_calibration = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     score = _scorer(pages.sparkSession.sparkContext.broadcast(count_characters(known.where(~for_calibration))))
     threshold = calibrate(known.where(for_calibration).select(score("text").alias("score"), "accepted"))
-    judged = ruled.withColumn("score", score(text))
+    judged = ruled.withColumn("score", score("text")).drop("text")
     by_model = F.col("score") >= threshold
     return judged.withColumn("verdict", F.when(F.coalesce(allows, by_model), "allow").otherwise("block"))
 

@@ -236,6 +236,14 @@ def test_url_model_tells_held_out_urls(spark):
     assert rows and sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows) > 0.95 * len(rows)
 
 
+def test_url_model_reads_the_query(spark):
+    # Made-up URLs: two that no rule fits differ only after the question mark.
+    urls = [(i, f"http://a.example.{'com/de/?casino' if i % 2 else 'net/en/?article'}={i}") for i in range(400)]
+    urls += [(1000, "http://b.info/p?article=5"), (1001, "http://b.info/p?casino=5")]
+    rows = url_filter.judge_urls(spark.createDataFrame(urls, "page_id int, url string")).where("rule IS NULL").collect()
+    assert {r.page_id: r.verdict for r in rows} == {1000: "allow", 1001: "block"}
+
+
 def test_repair_costs_the_least_and_may_be_done_in_parts(spark):
     cost = lambda raw, roles: sum(chat_format._COST[r, a, b] for r, a, b in zip(raw, [chat_format.START, *roles], roles))
     rng = np.random.default_rng(0)
