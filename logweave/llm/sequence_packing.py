@@ -31,12 +31,39 @@ from pyspark.sql import functions as F
 from logweave.llm.text import map_batches, read_documents, save, tokenizer_file, worker_store
 
 VOCABULARY = "word_bpe_49k.json"
-END_TOKEN = 0
+END = np.uint32(0).tobytes()
 
 #: Characters after which a longer text is cut at white space, where no token can lie.
 STRETCH = 1_000_000
 _STRETCHES = re.compile(r"[\s\S]{%d}[^ \n]*|[\s\S]+" % STRETCH)
 
+#: Characters that Python takes for white space and the vocabulary's split pattern does not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+
+CACHED_WORDS = 400_000
+CACHED_LENGTH = 40
+
+
+class _Words(dict):
+    """The ids of words between white space, as bytes; a missing one is encoded and kept."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if _SEPARATORS.search(text):
+            return self[text]
+        return b"".join(b"".join(map(self.__getitem__, part.split())) for part in _STRETCHES.findall(text))
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -124,22 +151,23 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, longest: int) -> DataFram
 
         store = worker_store("sequence_packing")
         if store.get("definition") != shared.value:
-            store.update(definition=shared.value, tokenizer=Tokenizer.from_str(shared.value))
-        encode = store["tokenizer"].encode
+            store.update(definition=shared.value, words=_Words(Tokenizer.from_str(shared.value)))
+        words = store["words"]
         for batch in batches:
-            names, pieces = batch.column(0), {"at": [], "piece": [], "start": [], "ids": []}
-            for at, text in enumerate(batch.column(1)):
-                parts = [encode(part, add_special_tokens=False).ids for part in _STRETCHES.findall(text.as_py() or "")]
-                ids = np.array([i for part in parts for i in part] + [END_TOKEN], "<u4")
-                for piece, start in enumerate(range(0, len(ids), longest)):
-                    for column, value in zip(pieces.values(), (at, piece, start, ids[start : start + longest])):
-                        column.append(value)
+            ids = [np.frombuffer(words.encode(text.as_py() or "") + END, "<u4") for text in batch.column(1)]
+            sizes = np.array([len(i) for i in ids], np.int64)
+            pieces = -(-sizes // longest)
+            at = np.repeat(np.arange(len(ids)), pieces)
+            piece = np.arange(len(at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * longest
+            length = np.minimum(sizes[at] - start, longest)
+            sums = [zlib.crc32(ids[i][b : b + n]) for i, b, n in zip(at, start, length)]
+            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+            values = pa.array(np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
-                    names.take(pa.array(pieces["at"], pa.int64())), pa.array(pieces["piece"], pa.int32()),
-                    pa.array(pieces["start"], pa.int64()), pa.array([len(i) for i in pieces["ids"]], pa.int64()),
-                    pa.array([zlib.crc32(i.tobytes()) for i in pieces["ids"]], pa.int64()),
-                    pa.array([i.astype(np.int32) for i in pieces["ids"]], pa.list_(pa.int32())),
+                    batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                    pa.array(sums, pa.int64()), pa.ListArray.from_arrays(ends, values),
                 ],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )

@@ -90,3 +90,15 @@ def test_odd_rows(spark, monkeypatch):
     joined = sequence_packing.sequences(packed).collect()
     assert len(joined) == 5 and sorted(len(r.ids) for r in joined)[1:] == [2048] * 4
     assert sequence_packing.pack_pieces(pieces.limit(0)).count() == 0
+
+
+def test_words_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file(sequence_packing.VOCABULARY))
+    words = sequence_packing._Words(library)
+    rng = random.Random(3)
+    scraps = ["Σ", "ΑΣ ", "e\u0301", " \u0301x", "\u1100\u1161", "\x1c", "\x85", "\xa0", "\u3000", "\u2028", "<|endoftext|>", "<|endof", "text|>", "'S", "it's ", "12", "K", "İ", "ǅ", "日本", "❤\ufe0f ", "\u200b", "\t", "a", "."]
+    for _ in range(3000):
+        text = "".join(rng.choices(scraps, k=rng.randint(1, 12)))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
