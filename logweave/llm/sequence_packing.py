@@ -40,21 +40,27 @@ _STRETCHES = re.compile(r"[\s\S]{%d}[^ \n]*|[\s\S]+" % STRETCH)
 #: Characters that Python takes for white space and the vocabulary's split pattern does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 40
 
 
 class _Words(dict):
-    """The ids of words between white space, as bytes; a missing one is encoded and kept."""
+    """The ids of words between white space, as bytes; a missing one is encoded and kept.
+
+    When there are too many, only those stay that occur again before there are as many anew.
+    """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.earlier = tokenizer, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
