@@ -3,20 +3,34 @@
 A document's id depends only on its key columns, so delivering the same rows again replaces the
 documents instead of adding copies. Bulk files use the newline-delimited ``index`` action format
 (an action line naming the id, then the document); a file holds at most ``bulk_size`` documents,
-so each file is one bulk request. :func:`send_bulk_files` posts the files from the executors.
+so each file is one bulk request.
+
+:func:`send_documents` delivers rows from a running job. It takes any :data:`Index`; that of a search
+service is :class:`HttpIndex`. What the index refuses is sent again until it is accepted.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+import time
+import urllib.error
 import urllib.request
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BULK_SIZE = 1000
 
+#: Takes the ``(doc_id, document)`` pairs of one bulk request and returns the ids it refused for now.
+Index = Callable[[list[tuple[str, str]]], Collection[str]]
+
+#: Statuses with which a search service asks to be sent a request or a document again.
+BUSY = {429, 502, 503, 504}
+FIRST_WAIT, LONGEST_WAIT = 0.2, 30.0
+
 
 def index_documents(
     df: DataFrame,
@@ -50,42 +64,60 @@ def write_bulk_files(docs: DataFrame, path: str, index: str, bulk_size: int = DE
     )
 
 
-def _post(url: str, body: bytes, timeout: float) -> None:
-    req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        result = json.loads(resp.read() or b"{}")
-    if result.get("errors"):
-        raise RuntimeError(f"bulk request to {url} reported item errors")
-
-
-def send_bulk(rows: Iterable, url: str, bulk_size: int = DEFAULT_BULK_SIZE, timeout: float = 60.0) -> None:
-    """Send records (``value`` from :func:`bulk_records`) in bulk requests of ``bulk_size``.
+@dataclass(frozen=True)
+class HttpIndex:
+    """The named index of a search service with a bulk endpoint.
 
-    Meant for ``foreachPartition``: one request per ``bulk_size`` documents of a task. Replaying a
-    partition re-indexes the same ids, so a retried task leaves the index unchanged.
+    A document that the service rejects for good, for instance because of its fields, fails the job:
+    sending it again would not help, and leaving it out would lose it.
     """
-    batch: list[str] = []
-    for row in rows:
-        batch.append(row["value"])
-        if len(batch) >= bulk_size:
-            _post(f"{url.rstrip('/')}/_bulk", ("\n".join(batch) + "\n").encode(), timeout)
-            batch = []
-    if batch:
-        _post(f"{url.rstrip('/')}/_bulk", ("\n".join(batch) + "\n").encode(), timeout)
-
-
-def send_documents(docs: DataFrame, url: str, index: str, bulk_size: int = DEFAULT_BULK_SIZE) -> None:
-    """Deliver documents to a search service from the executors, in bulk requests."""
-    bulk_records(docs, index).foreachPartition(lambda rows: send_bulk(rows, url, bulk_size))
 
+    url: str
+    name: str
+    timeout: float = 60.0
+
+    def __call__(self, documents: list[tuple[str, str]]) -> Collection[str]:
+        ids = [doc_id for doc_id, _ in documents]
+        lines = [f"{json.dumps({'index': {'_index': self.name, '_id': i}})}\n{document}\n" for i, document in documents]
+        status, answer = _post(f"{self.url.rstrip('/')}/_bulk", "".join(lines).encode(), self.timeout)
+        if status in BUSY:
+            return ids
+        if status >= 400:
+            raise RuntimeError(f"{self.url} refused a bulk request with status {status}")
+        found = [item["index"] for item in answer["items"]] if answer.get("errors") else []
+        broken = [item for item in found if item["status"] >= 400 and item["status"] not in BUSY]
+        if broken:
+            raise RuntimeError(f"{self.url} cannot take document {broken[0]['_id']}: {broken[0].get('error')}")
+        return [item["_id"] for item in found if item["status"] in BUSY]
+
+
+def _post(url: str, body: bytes, timeout: float) -> tuple[int, dict]:
+    """The status and the JSON answer of a bulk request."""
+    request = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as answer:
+            return answer.status, json.loads(answer.read() or b"{}")
+    except urllib.error.HTTPError as error:
+        return error.code, {}
+
+
+def send_bulk(documents: Iterable[tuple[str, str]], index: Index, bulk_size: int = DEFAULT_BULK_SIZE) -> None:
+    """Send documents in requests of at most ``bulk_size``, each until all of it is accepted.
+
+    Refused documents are sent again after a wait that doubles while the index accepts none of them.
+    """
+    left = iter(documents)
+    while pending := list(itertools.islice(left, bulk_size)):
+        wait = FIRST_WAIT
+        while refused := set(index(pending)):
+            wait = FIRST_WAIT if len(refused) < len(pending) else min(2 * wait, LONGEST_WAIT)
+            pending = [(doc_id, document) for doc_id, document in pending if doc_id in refused]
+            time.sleep(wait)
 
-def send_bulk_files(spark, path: str, url: str, timeout: float = 60.0) -> None:
-    """Replay bulk request files written by :func:`write_bulk_files`, one request per file."""
-    files = spark.read.text(path, wholetext=True)
 
-    def post_all(rows: Iterable) -> None:
-        for row in rows:
-            body = row["value"] if row["value"].endswith("\n") else row["value"] + "\n"
-            _post(f"{url.rstrip('/')}/_bulk", body.encode(), timeout)
+def send_documents(docs: DataFrame, index: Index, bulk_size: int = DEFAULT_BULK_SIZE) -> None:
+    """Deliver the rows of :func:`index_documents` from the executors.
 
-    files.foreachPartition(post_all)
+    A task that runs again sends the same ids again, which leaves the index unchanged.
+    """
+    docs.select("doc_id", "document").foreachPartition(lambda rows: send_bulk(map(tuple, rows), index, bulk_size))

@@ -12,34 +12,50 @@ On a stream, the event-time watermark is the largest clean event time seen minus
 (filtered rows do not move it); each minute is emitted once, when the watermark passes its end,
 and never revised. Every output is written per micro-batch into a folder named by the batch id and
 replaced if the batch runs again, so a restart from the checkpoint neither loses nor repeats rows.
+
+Several topics can be read together. Each has its own watermark, and a minute closes when all of them
+have passed its end, so a topic that lags behind loses nothing. After a restart, minutes close again
+once every topic has delivered a clean message.
+
+One streaming query feeds all outputs: its micro-batches hold the minutes that closed and the
+messages that arrived. So each batch also knows which of its messages came too late for their
+minute, and logs their number and the running totals of the stream (:func:`stream_totals`).
+
+A stream that is stopped for good still holds open minutes; :func:`retire_domain_traffic` delivers them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.config import use_utc, work_path
+from logweave.config import path_exists, use_utc, work_path
 from logweave.operators.logs import MESSAGE_KEY, clean_rows, is_clean, one_per_message, parse_access_log
-from logweave.operators.traffic import traffic_per_minute
-from logweave.sinks.search_index import DEFAULT_BULK_SIZE, index_documents, write_bulk_files
+from logweave.operators.traffic import total, traffic_per_minute
+from logweave.sinks.search_index import DEFAULT_BULK_SIZE, Index, index_documents, send_documents, write_bulk_files
 from logweave.sources.tables import ACCESS_LOG, read_table, spread, stream_table
 from logweave.sources.topic import TOPIC_COLUMNS, unique_messages
-from logweave.streaming.runner import StreamRun, late_rows_dropped, observed_total, run_append, run_each_batch, save_metrics
+from logweave.streaming.runner import DEFAULT_TRIGGER, StreamRun, run_append, run_each_batch
 
 WATERMARK_DELAY = "10 seconds"
 INDEX_NAME = "domain-traffic"
 RESULT_SCHEMA = "window_minute string, domain string, traffic bigint"
 QUARANTINE_COLUMNS = [*MESSAGE_KEY, "kafka_ts", "value", "error"]
+TOTALS_SCHEMA = "messages bigint, malformed bigint, late bigint, newest array<timestamp>, newest_before array<timestamp>"
+
+#: The batch number under which the minutes of a retired stream are stored.
+RETIRED = -1
 
 
 @dataclass
 class TrafficOutputs:
-    """Where the traffic job writes: result table, quarantine, index bulk files, checkpoints."""
+    """Where the traffic job writes: result table, quarantine, index bulk files, totals, checkpoints."""
 
     root: str
 
@@ -55,6 +71,10 @@ class TrafficOutputs:
     def bulk(self) -> str:
         return os.path.join(self.root, "index_bulk")
 
+    @property
+    def totals(self) -> str:
+        return os.path.join(self.root, "totals")
+
     @property
     def checkpoints(self) -> str:
         return os.path.join(self.root, "_checkpoints")
@@ -64,61 +84,106 @@ def _parsed_with_line(topic: DataFrame) -> DataFrame:
     return parse_access_log(topic, keep=(*MESSAGE_KEY, "kafka_ts", "value"))
 
 
-def closed_minutes(clean: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Stream of ``(window_minute, domain, traffic)``, one row per minute once it has closed.
+def closed_minutes(*clean: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Stream of ``(window_minute, domain, traffic)``, one row per minute once it has closed on all streams.
 
     A capture can repeat a message; its copies share the event time and so the minute. The first
     windowed aggregate keeps one row per (minute, domain, message) and the chained second one sums
     them, so copies count once while state holds only the messages of still-open minutes.
     """
-    rows = clean.withWatermark("event_ts", delay)
+    rows = reduce(DataFrame.unionByName, [stream.withWatermark("event_ts", delay) for stream in clean])
     per_message = rows.groupBy(F.window("event_ts", "1 minute").alias("w"), "domain", *MESSAGE_KEY).agg(
         F.max("traffic").alias("traffic")
     )
     per_minute = per_message.groupBy(F.window(F.window_time("w"), "1 minute").alias("w"), "domain").agg(
-        F.sum("traffic").alias("traffic")
+        total().alias("traffic")
     )
-    return per_minute.select(
-        F.date_format(F.col("w.start"), "yyyy-MM-dd HH:mm").alias("window_minute"),
-        "domain",
-        F.col("traffic").cast("bigint").alias("traffic"),
+    return per_minute.select(F.date_format(F.col("w.start"), "yyyy-MM-dd HH:mm").alias("window_minute"), "domain", "traffic")
+
+
+def _minutes_and_messages(topics: Sequence[DataFrame], delay: str) -> DataFrame:
+    """One stream of closed minutes (``window_minute`` is set) and of the messages that arrive."""
+    parsed = [_parsed_with_line(topic) for topic in topics]
+    minutes = closed_minutes(*[clean_rows(rows).drop("value", "kafka_ts") for rows in parsed], delay=delay)
+    damaged = F.col("error").isNotNull()
+    for number, rows in enumerate(parsed):
+        arrived = rows.select(
+            *MESSAGE_KEY, F.when(damaged, F.col("kafka_ts")).alias("kafka_ts"), F.when(damaged, F.col("value")).alias("value"),
+            "error", F.when(is_clean(), F.col("event_ts")).alias("event_ts"), F.lit(number).alias("topic"),
+        )
+        minutes = minutes.unionByName(arrived, allowMissingColumns=True)
+    return minutes
+
+
+def _log_totals(arrived: DataFrame, outputs: TrafficOutputs, batch_id: int, delay: str, topics: int) -> None:
+    """Add a batch's messages to the totals of the batches before it.
+
+    A message is late if its minute ended by the watermark that was in force when the previous batch
+    was cut, which is when Spark drops it. Messages captured twice in a batch are one message.
+    """
+    spark = arrived.sparkSession
+    before = {"messages": 0, "malformed": 0, "late": 0, "newest": [None] * topics, "newest_before": [None] * topics}
+    if batch_id > 0:
+        before |= spark.read.schema(TOTALS_SCHEMA).parquet(f"{outputs.totals}/batch_id={batch_id - 1}").first().asDict()
+    # Without a clean message in each topic, no minute has closed yet.
+    oldest = None if None in before["newest_before"] else min(before["newest_before"])
+    closed = F.lit(oldest).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+    late = F.date_trunc("minute", "event_ts") + F.expr("INTERVAL 1 MINUTE") <= closed
+    known = [F.lit(ts).cast("timestamp") for ts in before["newest"]]
+    newest = [F.greatest(F.max(F.when(F.col("topic") == i, F.col("event_ts"))), ts) for i, ts in enumerate(known)]
+    row = arrived.agg(
+        (F.count("*") + before["messages"]).alias("messages"), (F.count("error") + before["malformed"]).alias("malformed"),
+        (F.count_distinct(*[F.when(late, F.col(k)) for k in MESSAGE_KEY]) + before["late"]).alias("late"),
+        F.array(*newest).alias("newest"), F.array(*known).alias("newest_before"),
     )
+    row.coalesce(1).write.mode("overwrite").parquet(f"{outputs.totals}/batch_id={batch_id}")
+
+
+def stream_totals(spark: SparkSession, outputs: TrafficOutputs) -> dict:
+    """Messages that the stream has read, and how many of them were malformed or late, since its first start."""
+    if not path_exists(spark, outputs.totals):
+        return {"messages": 0, "malformed": 0, "late": 0}
+    rows = spark.read.schema(f"{TOTALS_SCHEMA}, batch_id bigint").parquet(outputs.totals)
+    return rows.orderBy(F.desc("batch_id")).select("messages", "malformed", "late").first().asDict()
 
 
 def start_domain_traffic(
-    topic: DataFrame,
+    topics: DataFrame | Sequence[DataFrame],
     outputs: TrafficOutputs,
     delay: str = WATERMARK_DELAY,
     bulk_size: int = DEFAULT_BULK_SIZE,
-    index: str = INDEX_NAME,
+    index: str | Index = INDEX_NAME,
     available_now: bool = False,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the traffic job on a topic stream: the queries of the quarantine and of the result.
+    interval: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Start the traffic job on a topic stream, or on several together.
 
-    Both run until they are stopped, or with ``available_now`` until they have read what is there.
+    It runs until it is stopped, or with ``available_now`` until it has read what is there. Closed
+    minutes are sent to ``index`` in bulk requests as they appear; if that is only a name, the requests
+    are written as files.
     """
-    parsed = _parsed_with_line(topic)
-    # The quarantine is an audit trail of malformed lines as they arrive; it keeps no state.
-    quarantine = run_append(
-        parsed.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS),
-        StreamRun(outputs.quarantine, os.path.join(outputs.checkpoints, "quarantine")),
-        available_now=available_now,
-        wait=False,
-    )
-    # Messages read, counted across tasks per micro-batch and reported in the query progress.
-    observed = parsed.observe("messages_read", F.count(F.lit(1)).alias("messages"))
-    minutes = closed_minutes(clean_rows(observed).drop("value", "kafka_ts"), delay)
+
+    streams = [topics] if isinstance(topics, DataFrame) else list(topics)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(os.path.join(outputs.result, f"batch_id={batch_id}"))
-            write_bulk_files(index_documents(batch), os.path.join(outputs.bulk, f"batch_id={batch_id}"), index, bulk_size)
+            minutes = batch.where("window_minute IS NOT NULL").select("window_minute", "domain", "traffic")
+            arrived = batch.where("window_minute IS NULL")
+            place = f"batch_id={batch_id}"
+            arrived.where("error IS NOT NULL").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(os.path.join(outputs.quarantine, place))
+            minutes.write.mode("overwrite").parquet(os.path.join(outputs.result, place))
+            documents = index_documents(minutes)
+            if isinstance(index, str):
+                write_bulk_files(documents, os.path.join(outputs.bulk, place), index, bulk_size)
+            else:
+                send_documents(documents, index, bulk_size)
+            _log_totals(arrived, outputs, batch_id, delay, len(streams))
         finally:
             batch.unpersist()
 
     run = StreamRun(outputs.result, os.path.join(outputs.checkpoints, "result"))
-    return quarantine, run_each_batch(minutes, run, deliver, output_mode="append", available_now=available_now, wait=False)
+    return run_each_batch(_minutes_and_messages(streams, delay), run, deliver, available_now=available_now, interval=interval, wait=False)
 
 
 def run_domain_traffic(
@@ -134,13 +199,7 @@ def run_domain_traffic(
     use_utc(spark)
     if not topic.isStreaming:
         return _run_batch(spark, topic, outputs, bulk_size, index)
-    queries = start_domain_traffic(topic, outputs, delay, bulk_size, index, available_now=True)
-    for query in queries:
-        query.awaitTermination()
-    run = StreamRun(outputs.result, os.path.join(outputs.checkpoints, "result"))
-    run.metrics["late_rows_dropped"] = late_rows_dropped(queries[1])
-    run.metrics["messages_read"] = observed_total(queries[1], "messages_read", "messages")
-    save_metrics(spark, run)
+    start_domain_traffic(topic, outputs, delay, bulk_size, index, available_now=True).awaitTermination()
     return read_result(spark, outputs)
 
 
@@ -178,6 +237,26 @@ def read_result(spark: SparkSession, outputs: TrafficOutputs) -> DataFrame:
     )
 
 
+def retire_domain_traffic(spark: SparkSession, outputs: TrafficOutputs) -> DataFrame:
+    """Add the minutes that a stopped stream still holds open to its result table, and return the table.
+
+    They come from the stream's state, so the topic is not read again. ``closed`` tells the minutes
+    that the stream has emitted. Running this again replaces what it added.
+    """
+    use_utc(spark)
+    held = []
+    for operator in (0, 1):  # the sums per minute and the messages of open minutes
+        state = spark.read.format("statestore").option("operatorId", operator).load(os.path.join(outputs.checkpoints, "result"))
+        traffic = F.col("value")[state.schema["value"].dataType[0].name].cast("decimal(28,0)")
+        held.append(state.select(F.col("key.window.start").alias("start"), "key.domain", traffic.alias("traffic")))
+    minutes = held[0].unionByName(held[1]).groupBy("start", "domain").agg(total().alias("traffic"))
+    minutes.select(F.date_format("start", "yyyy-MM-dd HH:mm").alias("window_minute"), "domain", "traffic").write.mode("overwrite").parquet(
+        os.path.join(outputs.result, f"batch_id={RETIRED}")
+    )
+    whole = spark.read.schema(RESULT_SCHEMA + ", batch_id bigint").parquet(outputs.result)
+    return whole.select("window_minute", "domain", "traffic", (F.col("batch_id") != RETIRED).alias("closed"))
+
+
 def domain_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic job over the capture table as a batch, with all of its outputs."""
     use_utc(spark)
@@ -193,6 +272,13 @@ def domain_traffic_per_minute_stream(spark: SparkSession, data_dir: str, outputs
     return run_domain_traffic(spark, topic, outputs or TrafficOutputs(work_path(spark, "domain_traffic_stream")))
 
 
+def retire_traffic_stream(spark: SparkSession, data_dir: str, outputs: TrafficOutputs | None = None) -> DataFrame:
+    """The traffic stream over the whole capture, shut down for good, with the minutes it held open."""
+    outputs = outputs or TrafficOutputs(work_path(spark, "domain_traffic_retired"))
+    domain_traffic_per_minute_stream(spark, data_dir, outputs)
+    return retire_domain_traffic(spark, outputs)
+
+
 def run_topic_reader(spark: SparkSession, topic: DataFrame, run: StreamRun) -> DataFrame:
     """Store a topic stream's messages as they arrive; return them once each.
 

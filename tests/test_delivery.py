@@ -29,13 +29,10 @@ def test_bulk_files_hold_at_most_bulk_size_documents(spark, scratch):
     assert sizes == [5, 10, 10]
 
 
-def test_sender_batches_requests(monkeypatch):
+def test_sender_fills_requests():
     sent = []
-    monkeypatch.setattr(search_index, "_post", lambda url, body, timeout: sent.append((url, body.decode())))
-    rows = [{"value": f'{{"index":{{"_id":"{i}"}}}}\n{{"n":{i}}}'} for i in range(7)]
-    search_index.send_bulk(rows, "http://index.invalid:9200", bulk_size=3)
-    assert [u for u, _ in sent] == ["http://index.invalid:9200/_bulk"] * 3
-    assert [b.count("\n") for _, b in sent] == [6, 6, 2]
+    search_index.send_bulk([(str(i), "{}") for i in range(7)], lambda documents: sent.append(len(documents)) or [], bulk_size=3)
+    assert sent == [3, 3, 1]
 
 
 def test_index_documents_job_writes_every_row_once(spark, sf001, scratch):

@@ -81,14 +81,13 @@ def test_traffic_job_runs_until_stopped(spark, scratch):
     rows = [[(0, 0, BASE, log_line(5, 10))], [(0, 1, BASE, log_line(200, 1))], [(0, 2, BASE, log_line(300, 1))]]
     write_batches(spark, folder, rows, TOPIC_SCHEMA)
     outputs = traffic.TrafficOutputs(os.path.join(scratch, "out"))
-    queries = traffic.start_domain_traffic(topic_stream(spark, folder), outputs)
+    query = traffic.start_domain_traffic(topic_stream(spark, folder), outputs)
     try:
         deadline, found = time.time() + 90, []
         while not found and time.time() < deadline:
             time.sleep(1)
-            if os.path.isdir(outputs.result) and all(q.isActive for q in queries):
+            if os.path.isdir(outputs.result) and query.isActive:
                 found = traffic.read_result(spark, outputs).where(F.col("window_minute") == "2026-03-02 00:00").collect()
         assert [r.traffic for r in found] == [10]
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

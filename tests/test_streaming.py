@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.sinks.jdbc import JdbcTarget, deliver_numbered
 from logweave.streaming.runner import StreamRun
-from logweave.streaming.traffic import TrafficOutputs, run_domain_traffic
+from logweave.streaming.traffic import TrafficOutputs, run_domain_traffic, stream_totals
 from logweave.streaming.upsert import TrafficUpsert
 from logweave.streaming.words import comma_tokens, run_word_count
 
@@ -59,8 +58,9 @@ def test_late_rows_stay_within_bounds_and_open_window_is_not_emitted(spark, scra
     assert [(r.window_minute, r.domain) for r in result] == [("2026-03-02 00:00", "a.example.com")]
     # Rows 7 and 8 arrive after the watermark passed 00:01:00; the others must count.
     assert 1 + 2 + 0 + 4 <= result[0].traffic <= 1 + 2 + 0 + 4 + 16 + 32
-    metrics = json.loads(spark.read.text(outputs.result + "_metrics").first().value)
-    assert metrics["messages_read"] == 9 and metrics["late_rows_dropped"] >= 1
+    # Whole seconds of traffic are powers of two, so the sum tells which messages are missing.
+    missing = bin(127 - result[0].traffic - 8 - 64).count("1")
+    assert stream_totals(spark, outputs) == {"messages": 9, "malformed": 0, "late": missing}
     bulk = [r.value for r in spark.read.text(outputs.bulk + "/*").collect()]
     assert len(bulk) == 2 and '"_id":"2026-03-02 00:00|a.example.com"' in bulk[0] and '"traffic":' in bulk[1]
 
