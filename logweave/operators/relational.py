@@ -29,38 +29,46 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def hot_key_grid(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int, max_hot_keys: int, max_parts: int) -> DataFrame:
+    """For each key with more than ``pairs_per_task`` pairs: into how many parts to cut its rows on each side.
+
+    The parts of one side meet all parts of the other, so a key with ``l`` and ``r`` parts is spread
+    over ``l * r`` cells. The longer side gets more parts, down to one for a side of a single row.
+    Key counts come from partial aggregates, and at most ``max_hot_keys`` keys are listed.
+    """
+    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    pairs = F.col("_l").cast("double") * F.col("_r")
+    cells = F.least(F.ceil(pairs / pairs_per_task), F.lit(max_parts))
+    left_parts = F.greatest(F.lit(1), F.least(F.round(F.sqrt(cells * F.col("_l") / F.col("_r"))), cells, F.col("_l")))
+    hot = lc.join(rc, key).where(pairs > pairs_per_task).orderBy(pairs.desc()).limit(max_hot_keys)
+    return hot.select(key, left_parts.cast("int").alias("_lparts"), F.ceil(cells / left_parts).cast("int").alias("_rparts"))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     pairs_per_task: int = 20_000_000,
     max_hot_keys: int = 10_000,
-    max_salt: int = 1024,
+    max_parts: int = 1024,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads the output of very large keys over many tasks.
 
-    A key whose pair count (left rows times right rows) exceeds ``pairs_per_task`` is *hot*: its
-    left rows are split into ``ceil(pairs / pairs_per_task)`` salted parts (by a hash of the row,
-    so a retried task makes the same split) and its right rows are repeated once per part, so each
-    task forms only a slice of that key's pairs. Key counts come from partial aggregates; the hot
-    list holds at most ``max_hot_keys`` keys (the largest), which bounds what is broadcast. Keys
-    beyond the list are joined exactly like the others, only unsalted. Inputs must not repeat
-    identical rows (take ``distinct`` first) so that the salt hash spreads a key's rows.
+    The rows of a key with more than ``pairs_per_task`` pairs are cut into parts on both sides (by a
+    hash of the row, so a retried task makes the same cut), and each part is repeated for every part
+    of the other side (see :func:`hot_key_grid`). Every pair is formed once, in one cell of that grid,
+    and no task holds all rows of either side. Other keys are joined as usual. Inputs must not repeat
+    identical rows (take ``distinct`` first) so that the hash spreads a key's rows.
     """
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
-    pairs = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_pairs"))
-    hot = (
-        pairs.where(F.col("_pairs") > pairs_per_task)
-        .orderBy(F.col("_pairs").desc())
-        .limit(max_hot_keys)
-        .select(key, F.least(F.ceil(F.col("_pairs") / pairs_per_task), F.lit(max_salt)).cast("int").alias("_parts"))
-    )
-    hot = F.broadcast(hot)
-    parts = F.coalesce(F.col("_parts"), F.lit(1))
-    salted_left = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), parts)).drop("_parts")
-    spread_right = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
-    return salted_left.join(spread_right, [key, "_salt"]).drop("_salt")
+    hot = F.broadcast(hot_key_grid(left, right, key, pairs_per_task, max_hot_keys, max_parts))
+    count = lambda side: F.coalesce(F.col(f"_{side}parts"), F.lit(1))
+
+    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*df.columns), count(own)).cast("int").alias(f"_{own}")
+        return df.join(hot, key, "left").select(*df.columns, part, F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(f"_{other}"))
+
+    return placed(left, "l", "r").join(placed(right, "r", "l"), [key, "_l", "_r"]).drop("_l", "_r")
 
 
 def top_n_per_group(

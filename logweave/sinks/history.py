@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from logweave.config import path_exists
 
 HOUR = "hour_key"
+HOUR_FORMAT = "%Y-%m-%d-%H"
 INCREMENT = "increment"
 _PLACE = f"{HOUR} string, {INCREMENT} bigint"
 
@@ -31,24 +32,31 @@ def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
 class HistoryTable:
     """Messages under ``path``, each stored once; ``keys`` name a message."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: list[str]):
         self.spark, self.path, self.keys = spark, path, keys
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self, hours: list[str] | None = None) -> DataFrame:
-        """The stored rows with their place, of all hours or only of those given."""
+        """The stored rows with their place, of all hours or only of those given, whose folders alone are listed."""
         schema = StructType([*self.schema.fields, *StructType.fromDDL(_PLACE).fields])
-        if not path_exists(self.spark, self.path):
+        paths = [self.path] if hours is None else [f"{self.path}/{HOUR}={hour}" for hour in hours]
+        paths = [path for path in paths if path_exists(self.spark, path)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if hours is None else rows.where(F.col(HOUR).isin(hours))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def add(self, rows: DataFrame, ts: str, increment: int) -> list[str]:
-        """Store an increment's rows under the hour of ``ts``; return the hours it touches."""
-        placed = rows.select(*self.schema.names, hour_key(ts).alias(HOUR)).distinct()
-        hours = [r[0] for r in placed.select(HOUR).distinct().collect()]
-        if hours:
-            others = self.read(hours).where(F.col(INCREMENT) != increment).select(*self.keys, HOUR)
-            fresh = placed.join(others, [*self.keys, HOUR], "left_anti").withColumn(INCREMENT, F.lit(increment).cast("bigint"))
-            replace_partitions(fresh.select(*self.schema.names, HOUR, INCREMENT), self.path, HOUR, INCREMENT)
+        """Store an increment's rows under the hour of ``ts``; return the hours it touches.
+
+        The increment is read once and kept by the executors until it is stored.
+        """
+        placed = rows.select(*self.schema.names, hour_key(ts).alias(HOUR)).distinct().persist()
+        try:
+            hours = [r[0] for r in placed.select(HOUR).distinct().collect()]
+            if hours:
+                others = self.read(hours).where(F.col(INCREMENT) != increment).select(*self.keys, HOUR)
+                fresh = placed.join(others, [*self.keys, HOUR], "left_anti").withColumn(INCREMENT, F.lit(increment).cast("bigint"))
+                replace_partitions(fresh.select(*self.schema.names, HOUR, INCREMENT), self.path, HOUR, INCREMENT)
+        finally:
+            placed.unpersist()
         return hours

@@ -39,7 +39,7 @@ def _number_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_window_sums(spark: SparkSession, msgs: DataFrame, run: StreamRun | None = None) -> DataFrame:
     """Run the windowed sums over a stream of messages and return the result table's contents."""
     run = run or StreamRun(work_path(spark, "number_sums"), work_path(spark, "checkpoints"))
-    return run_recounted(spark, msgs, run, window_sums, ["window_start"], "msg_id")
+    return run_recounted(spark, msgs, run, window_sums, "msg_id")
 
 
 def window_number_sum(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

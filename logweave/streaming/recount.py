@@ -1,58 +1,50 @@
 """Windowed results that stay right whenever rows arrive.
 
 A stream that catches up on a topic or reads a folder gets its rows far out of time order, and may
-get a row twice. State bounded by a watermark would discard rows then. Instead, every batch's rows
-are kept in files by hour of arrival; the windows that a batch touches are recomputed from the kept
-rows of their hours, each id counted once, and replace the older results in a keyed table. A batch
-reads no other hours, so its cost does not grow with history.
+get a row twice. State bounded by a watermark would discard rows then. Instead, rows are stored once
+each by hour of arrival; the windows of the hours that a batch touches are counted anew from them and
+replace the older results. A batch lists and reads no other hours, so its cost does not grow with
+history.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from logweave.sinks.keyed import KeyedTable
+from logweave.config import path_exists
+from logweave.sinks.history import HOUR, HOUR_FORMAT, HistoryTable, hour_key, replace_partitions
 from logweave.streaming.runner import StreamRun, run_each_batch
 
-HOUR, HOUR_FORMAT = "_hour", "%Y%m%d%H"
-
 
 def run_recounted(
     spark: SparkSession,
     rows: DataFrame,
     run: StreamRun,
     count: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
     row_id: str,
     available_now: bool = True,
 ) -> DataFrame:
     """Run ``count`` over a stream with an ``arrival_ts`` and return the result table's contents.
 
-    ``count`` turns rows into one row per ``keys``, ``window_start`` among them; a window must be
-    shorter than an hour. Rows that repeat a ``row_id`` are copies of one row.
+    ``count`` turns rows into results with a ``window_start``; a window must be shorter than an hour.
+    Rows that repeat a ``row_id`` are copies of one row.
     """
-    kept = os.path.join(run.output, "rows")
-    table = KeyedTable(os.path.join(run.output, "result"), keys, count(rows).schema)
-    schema = StructType([*rows.schema.fields, StructField("batch_id", LongType()), StructField(HOUR, StringType())])
+    kept = HistoryTable(spark, os.path.join(run.output, "rows"), rows.schema, [row_id])
+    result, schema = os.path.join(run.output, "result"), count(rows).schema
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where("arrival_ts IS NOT NULL").withColumn(HOUR, F.date_format("arrival_ts", "yyyyMMddHH"))
-        timed.write.mode("overwrite").partitionBy(HOUR).parquet(f"{kept}/batch_id={batch_id}")
-        stored = batch.sparkSession.read.schema(schema).option("basePath", kept).parquet(f"{kept}/batch_id=*")
-        stored = stored.where(F.col("batch_id") <= batch_id)
-        mine = stored.where(F.col("batch_id") == batch_id)
-        hours = [r[0] for r in mine.groupBy(F.date_trunc("hour", "arrival_ts")).count().collect()]
-        # A window may reach into the hour before or after the one a row lies in.
-        near = {(h + timedelta(hours=d)).strftime(HOUR_FORMAT) for h in hours for d in (-1, 0, 1)}
-        whole = stored.where(F.col(HOUR).isin(sorted(near))).dropDuplicates([row_id])
-        touched = count(mine.select(*rows.columns)).select("window_start").distinct()
-        table.write_batch(count(whole.select(*rows.columns)).join(touched, "window_start", "left_semi"), batch_id)
+        hours = [datetime.strptime(h, HOUR_FORMAT) for h in kept.add(batch.where("arrival_ts IS NOT NULL"), "arrival_ts", batch_id)]
+        # A row's windows start in its hour or the one before, and end in theirs or the one after.
+        around = lambda *steps: sorted({(h + timedelta(hours=s)).strftime(HOUR_FORMAT) for h in hours for s in steps})
+        if hours:
+            windows = count(kept.read(around(-1, 0, 1)).select(*rows.columns)).withColumn(HOUR, hour_key("window_start"))
+            replace_partitions(windows.where(windows[HOUR].isin(around(-1, 0))), result, HOUR)
 
     run_each_batch(rows, run, update, available_now=available_now)
-    return table.read(spark)
+    if not path_exists(spark, result):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(result).select(*schema.names)

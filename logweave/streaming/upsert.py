@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,16 @@ RESULT_SCHEMA = "window_minute string, domain string, traffic bigint"
 
 
 def arrival_increments(topic: DataFrame, hours: int = INCREMENT_HOURS) -> Iterator[tuple[int, DataFrame]]:
-    """The messages of each stretch of ``hours`` of arrival time, oldest first, with its number."""
-    number = F.coalesce(F.floor(F.unix_seconds("kafka_ts") / (3600 * hours)), F.lit(0))
-    for row in topic.select(number.alias("n")).distinct().orderBy("n").collect():
-        yield row.n, topic.where(number == row.n)
+    """The messages of each stretch of ``hours`` of arrival time, oldest first, with its number.
+
+    A stretch is a range of ``kafka_ts``, so the scan of a stored topic skips the files and row groups
+    of all others.
+    """
+    length, seconds = 3600 * hours, F.unix_seconds("kafka_ts")
+    first, last = topic.agg(F.min(seconds), F.max(seconds)).first()
+    for number in range(first // length, last // length + 1) if first is not None else ():
+        start, end = (datetime.fromtimestamp(n * length, timezone.utc) for n in (number, number + 1))
+        yield number, topic.where((F.col("kafka_ts") >= F.lit(start)) & (F.col("kafka_ts") < F.lit(end)))
 
 
 class TrafficUpsert:
@@ -90,9 +97,14 @@ class LogHistory:
     def load(self, topic: DataFrame, increment: int) -> None:
         """Store one increment of topic rows; safe to call again with the same number."""
         fields = ("source", "country", "client")
+        line = F.when(F.col("error").isNotNull(), F.col("value")).alias("value")
         parsed = parse_access_log(topic, keep=tuple(TOPIC_COLUMNS), extra_fields=fields)
-        self.messages.add(parsed.where("error IS NULL"), "event_ts", increment)
-        self.quarantine.add(parsed.where("error IS NOT NULL"), "kafka_ts", increment)
+        parsed = parsed.select(*[line if c == "value" else c for c in parsed.columns]).persist()
+        try:
+            self.messages.add(parsed.where("error IS NULL"), "event_ts", increment)
+            self.quarantine.add(parsed.where("error IS NOT NULL"), "kafka_ts", increment)
+        finally:
+            parsed.unpersist()
 
 
 def log_history_table(

@@ -3,8 +3,8 @@
 The stream carries ``(line_id, arrival_ts, line)``; ``arrival_ts`` is the time a line was picked
 up, i.e. processing time, stored with the row so results are reproducible. Repeated captures of a
 line (same ``line_id``, same arrival time) count once. The windows that a batch touches are counted
-anew (see :mod:`logweave.streaming.recount`) and land in a table keyed by (window_start, word), so
-the table holds the latest count per window and word in whatever order files or partitions arrive.
+anew (see :mod:`logweave.streaming.recount`) and replace those of the result table, so it holds the
+latest count per window and word in whatever order files or partitions arrive.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from logweave.sources.tables import TEXT_LINES, stream_table
 from logweave.streaming.recount import run_recounted
 from logweave.streaming.runner import StreamRun
 
-WORD_KEY = ["window_start", "word"]
-
 
 def windowed_word_count(lines: DataFrame, words: Column, length: str, slide: str | None = None) -> DataFrame:
     """``(window_start, window_end, word, count)`` of ``words`` (an array column) per window."""
@@ -46,11 +44,11 @@ def run_word_count(
     run: StreamRun | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Run a windowed word count stream into a keyed table and return the table's contents."""
+    """Run a windowed word count stream and return the table's contents."""
     use_utc(spark)
     run = run or StreamRun(work_path(spark, "word_counts"), work_path(spark, "checkpoints"))
     count = lambda rows: windowed_word_count(rows, words, length, slide)
-    return run_recounted(spark, lines, run, count, WORD_KEY, "line_id", available_now)
+    return run_recounted(spark, lines, run, count, "line_id", available_now)
 
 
 def _text_stream(spark: SparkSession, data_dir: str) -> DataFrame:

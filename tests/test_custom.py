@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from contextlib import contextmanager
 
@@ -9,8 +10,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from logweave.operators.partitions import map_with_resource
-from logweave.operators.udfs import apply_to_groups
+from logweave.operators.udfs import apply_to_cogroups, apply_to_groups, fold_in_order
 from logweave.plans import custom
+from logweave.plans.students import parsed_students
 from logweave.plans.words import unique_lines
 from logweave.sources.tables import MEMBER_ALIASES, MEMBER_PLACES, read_table
 from logweave.streaming import custom_streams
@@ -69,9 +71,50 @@ def test_cogroup_function_sees_one_sided_keys(spark, odd):
     assert rows(custom.custom_cogroup_function(spark, odd)) == rows(native)
 
 
+def test_cogroup_function_on_one_hot_key(spark):
+    left = spark.createDataFrame([(1, f"n{i}") for i in range(3000)] + [(2, "z"), (4, None)], "member_id bigint, alias string")
+    right = spark.createDataFrame([(1, f"p{i}") for i in range(2000)] + [(3, "y")], "member_id bigint, place string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def largest(a, b):
+        if len(a) + len(b) > 1000:
+            seen.add(1)
+        return custom.both_sides(a, b)
+
+    whole = apply_to_cogroups(left, right, ["member_id"], custom.both_sides, custom.MEMBER_SIDES)
+    parts = apply_to_cogroups(left, right, ["member_id"], largest, custom.MEMBER_SIDES, custom.merge_sides, rows_per_part=500)
+    assert rows(parts) == rows(whole) and seen.value == 0
+
+
+def test_ordered_fold_over_several_partitions(spark):
+    # The longest run of equal letters depends on the order of all rows of a key.
+    def runs(part):
+        text = "".join(part["letter"])
+        return pd.DataFrame({"k": [part["k"].iloc[0]], "runs": ["".join(f"{c}{len(list(g))}," for c, g in itertools.groupby(text))]})
+
+    def join_runs(parts):
+        pairs = [(r[0], int(r[1:])) for text in parts["runs"] for r in text.split(",")[:-1]]
+        joined = [(c, sum(n for _, n in g)) for c, g in itertools.groupby(pairs, key=lambda p: p[0])]
+        return pd.DataFrame({"k": [parts["k"].iloc[0]], "runs": ["".join(f"{c}{n}," for c, n in joined)]})
+
+    letters = spark.range(20_000).select(F.when(F.col("id") % 1000 == 0, 2).otherwise(1).alias("k"), "id",
+                                         F.when(F.floor(F.col("id") / 700) % 2 == 0, "a").otherwise("b").alias("letter"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    try:
+        ordered = letters.repartitionByRange("k", "id").where("k = 1")
+        assert ordered.select(F.spark_partition_id()).distinct().count() >= 3
+        found = rows(fold_in_order(letters, ["k"], ["id"], runs, join_runs, "k int, runs string"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = letters.toPandas().sort_values("id").groupby("k")[["k", "letter"]].apply(runs)
+    assert found == sorted(map(tuple, expected.itertuples(index=False)))
+
+
 def test_setup_function_labels(spark, sf001):
     out = custom.custom_setup_function(spark, sf001)
-    native = out.select("line_id", "gender", F.when(F.lower(F.regexp_replace("gender", r"\s+", "")) == "m", "male").when(
+    native = parsed_students(spark, sf001).select("line_id", "gender", F.when(F.lower(F.regexp_replace("gender", r"\s+", "")) == "m", "male").when(
         F.lower(F.regexp_replace("gender", r"\s+", "")) == "f", "female").otherwise("other").alias("gender_label"))
     assert rows(out) == rows(native)
 

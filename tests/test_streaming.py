@@ -144,20 +144,6 @@ def test_topic_reader_rerun_from_checkpoint_adds_nothing(spark, sf001, scratch):
     assert again.count() == first == again.select("kafka_partition", "kafka_offset").distinct().count()
 
 
-def test_keyed_table_compaction_keeps_contents(spark, scratch):
-    from logweave.sinks.keyed import KeyedTable
-
-    schema = spark.createDataFrame([], "k string, v bigint").schema
-    table = KeyedTable(os.path.join(scratch, "t"), ["k"], schema)
-    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    table.write_batch(spark.createDataFrame([("a", 3)], schema), 1)
-    before = sorted(map(tuple, table.read(spark).collect()))
-    table.compact(spark, 1)
-    table.write_batch(spark.createDataFrame([("b", 5), ("c", 6)], schema), 2)
-    assert before == [("a", 3), ("b", 2)]
-    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3), ("b", 5), ("c", 6)]
-
-
 def test_log_history_stores_late_and_repeated_messages_once(spark, scratch):
     from logweave.streaming.upsert import LogHistory
 
@@ -172,6 +158,30 @@ def test_log_history_stores_late_and_repeated_messages_once(spark, scratch):
     assert [(r.value, r.error) for r in history.quarantine.read().collect()] == [("damaged", "short")]
 
 
+def test_increments_are_ranges_of_arrival_time_and_read_once(spark, sf001, scratch):
+    from logweave.sources.tables import read_table
+    from logweave.streaming.upsert import LogHistory, arrival_increments
+
+    topic = read_table(spark, sf001, "access_log", ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
+    increments = dict(arrival_increments(topic, 3))
+    assert sum(rows.count() for rows in increments.values()) == topic.count() and len(increments) > 2
+    plan = increments[min(increments)]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_ts" in plan and "LessThan(kafka_ts" in plan
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    rows = [(0, i, BASE, log_line(i, 1) if i % 3 else "damaged") for i in range(50)]
+    counted = spark.createDataFrame(rows, TOPIC_SCHEMA).withColumn("value", F.udf(count).asNondeterministic()("value"))
+    for load in (LogHistory(spark, f"{scratch}/history").load, TrafficUpsert(spark, f"{scratch}/upsert").merge):
+        before = read.value
+        load(counted, 0)
+        assert read.value - before == 50
+
+
 def test_two_streams_fill_one_table_and_replaced_rows_add_none(spark, scratch):
     target = JdbcTarget(spark, f"jdbc:derby:{scratch}/db;create=true", "bills", "id INTEGER, owner {text}")
     target.ensure_tables()
