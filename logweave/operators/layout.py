@@ -32,3 +32,14 @@ def partition_by_range(df: DataFrame, keys: Sequence[str], partitions: int | Non
 def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin the rows over ``partitions`` tasks of near-equal size."""
     return df.repartition(_partitions(df.sparkSession, partitions))
+
+
+def store_by_key(df: DataFrame, table: str, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store the rows under ``path`` as the catalog table ``table``, with equal keys in one bucket.
+
+    Later jobs that group the table by ``keys``, or join it with one stored in the same way, find the
+    rows where they need them and shuffle nothing.
+    """
+    placed = df.repartition(buckets, *keys)
+    placed.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).mode("overwrite").saveAsTable(table)
+    return df.sparkSession.table(table)

@@ -59,3 +59,16 @@ SELECT CASE WHEN who <> '' THEN who[2:] END AS owner, count(*) AS intervals,
        CAST(list_sort(list(traffic))[(95 * count(*) + 99) // 100] AS BIGINT) AS p95_traffic
 FROM sums GROUP BY who
 """
+
+TRAFFIC_SPIKES = PARSED_LOG + """
+, minutes AS (
+  SELECT date_trunc('minute', event_ts) AS m, domain, CAST(sum(traffic) AS BIGINT) AS traffic FROM clean GROUP BY 1, 2
+),
+watched AS (
+  SELECT a.m, a.domain, a.traffic, max(b.traffic) AS peak_before
+  FROM minutes a JOIN minutes b ON a.domain = b.domain AND b.m BETWEEN a.m - INTERVAL 60 MINUTE AND a.m - INTERVAL 1 MINUTE
+  GROUP BY 1, 2, 3
+)
+SELECT strftime(m, '%Y-%m-%d %H:%M') AS window_minute, domain, traffic, peak_before
+FROM watched WHERE traffic > 0 AND traffic > 10 * CAST(peak_before AS HUGEINT)
+"""

@@ -100,3 +100,19 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_line.groupBy("word", "source_file").agg(
         F.sum("count").alias("count"), F.sort_array(F.collect_list("line_no")).alias("lines")
     )
+
+
+def file_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words that set each file apart: frequent in it and found in few other files.
+
+    A word's score is its count in the file times the logarithm of all files over those with the word.
+    A word of every file scores zero and is no keyword.
+    """
+    lines = unique_lines(spark, data_dir, "source_file")
+    counts = lines.select("source_file", F.explode(tokens("line")).alias("word")).groupBy("word", "source_file").agg(F.count("*").alias("count"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    whole = counts.agg(F.count_distinct("source_file").alias("all_files"))  # one row
+    score = F.round(F.col("count") * F.log(F.col("all_files") / F.col("files")), 6)
+    scored = counts.join(spread, "word").crossJoin(F.broadcast(whole)).withColumn("score", score).where("score > 0")
+    top = top_n_per_group(scored, ["source_file"], [F.col("score").desc(), F.col("word").asc()], n)
+    return top.select("source_file", "rank", "word", "count", "files", "score")

@@ -90,3 +90,19 @@ WITH words AS (
 SELECT word, source_file, count(*) AS count, list_sort(list(DISTINCT line_no)) AS lines
 FROM words GROUP BY 1, 2
 """
+
+FILE_KEYWORDS = """
+WITH words AS (
+  SELECT source_file, unnest(list_filter(string_split(lower(line), ' '), lambda t: t <> '')) AS word
+  FROM (SELECT DISTINCT ON (line_id) * FROM text_lines)
+),
+counts AS (SELECT word, source_file, count(*) AS count FROM words GROUP BY 1, 2),
+scored AS (
+  SELECT source_file, word, count, count(*) OVER (PARTITION BY word) AS files,
+         round(count * ln((SELECT count(DISTINCT source_file) FROM words) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, files, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logweave.operators import layout
 from logweave.plans import logs
 
 
@@ -29,3 +30,18 @@ def test_rebalance_spreads_evenly_and_keeps_every_row(spark, sf001):
     sizes = [r.n for r in df.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) == 7 and max(sizes) - min(sizes) <= 1
     assert sum(sizes) == spark.read.parquet(f"{sf001}/access_log.parquet").count()
+
+
+def test_stored_log_is_grouped_and_joined_without_a_shuffle(spark, sf001, scratch):
+    clean = logs.clean_access_log_table(spark, sf001)
+    stored = layout.store_by_key(clean, "clean_log_by_domain", f"{scratch}/log", ["domain"], 4)
+    other = layout.store_by_key(clean.select("domain").distinct(), "domains_by_domain", f"{scratch}/domains", ["domain"], 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (stored.groupBy("domain").agg(F.sum("traffic").alias("t")), stored.join(other, "domain")):
+            assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+            assert df.count() in (clean.count(), other.count())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE clean_log_by_domain")
+        spark.sql("DROP TABLE domains_by_domain")
