@@ -78,9 +78,9 @@ def repair(raw: np.ndarray, before: int = START, last: int | None = None) -> np.
     return roles
 
 
-def _chain(edges: list) -> dict[tuple[int, int], tuple[int, int]]:
-    """For runs that are parts of one conversation: the roles before and at the end of each."""
-    ends: dict[tuple[int, int], tuple[int, int]] = {}
+def _chain(edges: list) -> dict[tuple[int, int], tuple[int, int, bool]]:
+    """For runs that are parts of one conversation: the roles before and at the end of each, and whether it ends there."""
+    ends: dict[tuple[int, int], tuple[int, int, bool]] = {}
     for _, runs in itertools.groupby(sorted(edges, key=lambda e: (e.part, e.first)), key=lambda e: e.conversation):
         runs, totals = list(runs), [np.where(np.arange(4) == START, 0.0, np.inf)]
         for run in runs:
@@ -88,7 +88,7 @@ def _chain(edges: list) -> dict[tuple[int, int], tuple[int, int]]:
         state = int(totals[-1].argmin())
         for run, total in zip(reversed(runs), reversed(totals[:-1])):
             before = int((total + np.array(run.costs).reshape(4, 4)[:, state]).argmin())
-            ends[run.part, run.first] = before, state
+            ends[run.part, run.first] = before, state, run is runs[-1]
             state = before
     return ends
 
@@ -139,13 +139,13 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, runs in _runs(batches):
             for _, at, role in runs:
-                before, last = ends.get((part, int(at[0])), (START, None))
+                before, last, closes = ends.get((part, int(at[0])), (START, None, True))
                 roles = repair(role, before, last)
                 earlier = np.concatenate([[before], roles[:-1]])
-                columns = {"at": at, "new": roles, "before": earlier, "insert": _INSERTED[role, earlier, roles]}
+                columns = {"at": at, "new": roles, "before": earlier, "insert": _INSERTED[role, earlier, roles], "closes": closes & (at == at[-1])}
                 yield pa.RecordBatch.from_pydict({k: v.astype(np.int64) for k, v in columns.items()})
 
-    decided = map_batches(slim, decide, "at long, new long, before long, insert long")
+    decided = map_batches(slim, decide, "at long, new long, before long, insert long, closes long")
     name = lambda number: F.get(F.array(*map(F.lit, ROLES)), F.col(number).cast("int"))
     opened = lambda role: F.concat(F.lit(OPENING.split("{")[0]), role, F.lit(OPENING.split("}")[1]))
     merged = (F.col("new") == F.col("before")) & (F.col("insert") < 0)
@@ -155,7 +155,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         F.when(F.col("insert") < 0, "").otherwise(F.concat(opened(name("insert")), F.lit(CLOSING))),
         opened(name("new")), text,
     )
-    rendered = F.when(merged, F.concat(F.lit(JOINT), text)).otherwise(fresh)
+    # A turn is closed by the next one, the last turn of a conversation by itself.
+    rendered = F.concat(F.when(merged, F.concat(F.lit(JOINT), text)).otherwise(fresh), F.when(F.col("closes") == 1, CLOSING).otherwise(""))
     action = F.when(merged, "merge").when(F.col("new") == F.col("raw"), "keep").otherwise("relabel")
     return placed.join(decided, "at").select(
         "conv_id", F.col("at").alias("position"), "turn", name("new").alias("role"), action.alias("action"),

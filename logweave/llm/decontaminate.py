@@ -7,8 +7,9 @@ whose fingerprint lies within the radius (two fingerprints within ``RADIUS`` bit
 ``RADIUS // 8`` bits in at least one block). What it returns is verified exactly: the weights of
 shared shingles over the weights of all shingles of both, a shingle weighing as often as it occurs.
 
-The benchmark is a query set: it is taken in blocks of bounded size, each against all documents, so
-neither a broadcast nor a task grows with it. Documents are neither shuffled nor paired.
+The benchmark is a query set: it is taken in blocks of bounded size, each in a pass of its own over the
+documents, so neither a broadcast nor a worker's memory grows with it. Documents are neither shuffled
+nor paired.
 
 Defined results: null or short texts (under five words) match nothing, nor do such items; repeated
 rows are judged each; letters A-Z match in either case and white space only separates words.
@@ -19,7 +20,7 @@ from __future__ import annotations
 import functools
 import itertools
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.config import table_path
-from logweave.llm.text import bound_batches, lower_ascii, read_documents, words_of
+from logweave.llm.text import bound_batches, lower_ascii, read_documents, save, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -53,7 +54,7 @@ class Index(NamedTuple):
     owner: np.ndarray
     offset: np.ndarray
     prints: np.ndarray
-    near: list[tuple[np.ndarray, np.ndarray]]  # per block: bucket starts and items
+    near: list[tuple[np.ndarray, np.ndarray]]  # per block: the items by its value, and where each value starts
 
 
 def _word_hash(word: str) -> int:
@@ -79,6 +80,7 @@ def _simhash(shingles: np.ndarray) -> np.ndarray:
     return np.array(halves)
 
 
+@functools.cache
 def _near_values(radius: int) -> np.ndarray:
     """All 16-bit numbers with at most ``radius`` bits set."""
     values = np.arange(1 << 16, dtype=np.uint32)
@@ -96,12 +98,10 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     order = np.argsort(every, kind="stable")
     prints = np.array([_simhash(h) for h in hashes])
     blocks = prints.view(np.uint16)
-    flips, near = _near_values(RADIUS // BLOCKS), []
+    near = []
     for b in range(BLOCKS):
-        reached = (blocks[:, b, None] ^ flips).ravel()
-        by_value = np.argsort(reached, kind="stable")
-        starts = np.searchsorted(reached[by_value], np.arange((1 << 16) + 1))
-        near.append((starts, (by_value // len(flips)).astype(np.int32)))
+        by_value = np.argsort(blocks[:, b], kind="stable").astype(np.int32)
+        near.append((by_value, np.searchsorted(blocks[by_value, b], np.arange((1 << 16) + 1)).astype(np.int32)))
     return Index(
         ids=[i for i, _ in known],
         lengths=np.array([len(ws) for _, ws in known]),
@@ -115,6 +115,16 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     )
 
 
+def _close_items(index: Index, mark: np.ndarray) -> set[int]:
+    """The items within ``RADIUS // BLOCKS`` bits of a fingerprint in at least one block."""
+    flips, close = _near_values(RADIUS // BLOCKS), set()
+    for (items, starts), value in zip(index.near, mark.view(np.uint16)):
+        reached = flips ^ value
+        for i in reached[starts[reached + 1] > starts[reached]].tolist():
+            close.update(items[starts[i] : starts[i + 1]].tolist())
+    return close
+
+
 def _windows(index: Index, words: list[str]) -> set[tuple[int, int]]:
     """``(first word, length)`` of the item-sized windows that share a shingle with their item."""
     known = np.fromiter(map(index.words.get, words, itertools.repeat(0)), np.uint64, len(words))
@@ -141,13 +151,8 @@ def find_items(index: Index, text: str | None) -> list[dict]:
             continue
         shingles = _shingle_hashes(np.array([_word_hash(w) for w in window], np.uint64))
         mark = _simhash(shingles)
-        close = {
-            i
-            for (starts, items), value in zip(index.near, mark.view(np.uint16).tolist())
-            for i in items[starts[value] : starts[value + 1]].tolist()
-        }
         weights = Counter(shingles.tolist())
-        for i in close:
+        for i in _close_items(index, mark):
             if int(np.bitwise_count(index.prints[i] ^ mark).sum()) > RADIUS:
                 continue
             shared = (weights & index.weights[i]).total()
@@ -166,40 +171,42 @@ def _finder(shared: Broadcast) -> Callable[[Column], Column]:
 
     @F.arrow_udf(_MATCHES)
     def find(texts: pa.Array) -> pa.Array:
-        index = Index(*shared.value) if shared.value else None
-        return pa.array([find_items(index, t) if index else [] for t in texts.to_pylist()], pa.list_(struct))
+        index = Index(*shared.value)
+        return pa.array([find_items(index, t) for t in texts.to_pylist()], pa.list_(struct))
 
     return find
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark items in a text column, as an array of structs.
-
-    ``benchmark`` has ``item_id`` and ``text``.
-    """
-    context = benchmark.sparkSession.sparkContext
+def _finders(benchmark: DataFrame) -> Iterator[Column]:
+    """For each block of the benchmark: its items in the ``text`` column, as an array of structs."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    matches = []
+    blocks = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = build_index([tuple(r) for r in rows])
-        # A plain tuple, so that workers can read it without this library.
-        matches.append(_finder(context.broadcast(tuple(index) if index else None))(text))
-    return F.concat(*matches)
+        if index:
+            # A plain tuple, so that workers can read it without this library.
+            yield _finder(benchmark.sparkSession.sparkContext.broadcast(tuple(index)))(F.col("text"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row for each document and benchmark item in it: where, how long and how similar."""
+    """One row for each document and benchmark item in it: where, how long and how similar.
+
+    ``benchmark`` has ``item_id`` and ``text``.
+    """
     bound_batches(docs.sparkSession)
-    found = docs.select("doc_id", F.explode(benchmark_matches(F.col("text"), benchmark)).alias("match"))
-    return found.select("doc_id", "match.*")
+    none = docs.select("doc_id", F.explode(F.lit(None).cast(_MATCHES)).alias("match"))
+    found = (docs.select("doc_id", F.explode(matches).alias("match")) for matches in _finders(benchmark))
+    return functools.reduce(DataFrame.union, found, none).select("doc_id", "match.*")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     bound_batches(docs.sparkSession)
-    return docs.where(F.size(benchmark_matches(F.col("text"), benchmark)) == 0)
+    for number, matches in enumerate(_finders(benchmark)):
+        # Written in between, so that each pass has the index of one block alone.
+        docs = (save(docs, "documents") if number else docs).where(F.size(matches) == 0)
+    return docs
 
 
 def benchmark_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

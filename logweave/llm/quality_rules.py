@@ -1,7 +1,10 @@
 """Quality rules for documents: a table of thresholds compiled into Spark expressions.
 
 Every rule bounds one measure of a text. The measures and the verdict are built-in Spark functions
-in projections over the scan: no shuffle, no user function, one pass over the texts.
+in one projection over the scan: no shuffle, no user function, one pass over the texts. What several
+measures use, such as the words, is bound to a variable, so a filter on the verdict works it out once.
+
+The stop-word rule only judges texts in Latin letters, the script of all languages it has words of.
 
 Defined results: a null or empty text has no words, so every count is zero and the document is not
 kept. Repeated rows are judged each on their own. Other columns are not read.
@@ -19,12 +22,24 @@ from logweave.llm.text import SPACES, read_documents, word_array
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
 
-#: Very frequent function words of English, German, French and Spanish.
+#: Very frequent function words of languages written in Latin letters, one language a line.
 STOP_WORDS = (
     "the of and to in a is that it for on was be with as this by at are an from or not have he "
     "der die das und ist von den zu des mit auf für im nicht ein eine sich dem als auch es "
     "le la les de et un une est que des en du pour dans qui sur pas au par ce il "
-    "el los las y del se por con no una su para lo al como más o pero sus"
+    "el los las y del se por con no una su para lo al como más o pero sus "
+    "il di che è per una sono non mi ho lo ma ha con ti si cosa gli della dei "
+    "o que não do da em um para é com uma os no se na por mais as dos "
+    "het een van ik te dat die niet we is en op met zijn voor maar er om "
+    "nie to się na i w z że do jest jak co a ale po tak dla od przez "
+    "och att det som en på är av för med den till har inte om ett men var "
+    "og i på at er en til af det som for med der ikke har vi kan være "
+    "bir ve bu da de için ne ile çok gibi daha o ama olarak kadar sonra "
+    "yang dan di itu dengan untuk tidak ini dari dalam akan pada juga saya ke "
+    "je se na v že to s z do o jsem jako za by ale si po tak "
+    "ja on ei että se oli hän mutta kun niin tai ovat joka myös kuin mitä "
+    "a az és hogy nem is egy ez de van meg csak már mint volt el "
+    "și în la nu o de pe cu din care este mai ce sunt fi"
 ).split()
 
 
@@ -46,6 +61,11 @@ RULES = (
 )
 
 
+def _bound(value: Column, function) -> Column:
+    """``function`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _repeated_words(grams: Column) -> Column:
     """How many words lie in windows whose hash occurs twice or more.
 
@@ -62,8 +82,7 @@ def _repeated_words(grams: Column) -> Column:
         )
         return F.sort_array(F.transform(twice, lambda k: s[k]["start"]))
 
-    # Binding the sorted array to a lambda variable keeps it from being sorted for each element.
-    ordered = F.transform(F.array(at), starts)[0]
+    ordered = _bound(at, starts)
     covered = F.aggregate(
         ordered,
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
@@ -73,60 +92,64 @@ def _repeated_words(grams: Column) -> Column:
     return F.when(F.size(F.array_distinct(grams)) == F.size(grams), F.lit(0)).otherwise(covered)
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Counts and ratios of every text, one row per input row, keyed by ``id_column``."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
-    size_without = lambda pattern: F.length(F.regexp_replace("text", pattern, "")).cast("long")
-    split = docs.select(
-        F.col(id_column),
-        text.alias("text"),
-        word_array(F.col(text_column)).alias("words"),
-        F.filter(F.split(text, "\n"), has_word).alias("lines"),
-    )
-    last = F.size("words") - WINDOW
-    gram = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])
-    counted = split.select(
-        id_column,
-        F.size("words").cast("long").alias("n_words"),
+def _counts(text: Column, words: Column, lines: Column) -> Column:
+    size_without = lambda pattern: F.length(F.regexp_replace(text, pattern, "")).cast("long")
+    count = lambda test: F.size(F.filter(words, test)).cast("long")
+    last = F.size(words) - WINDOW
+    gram = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
+    grams = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), gram)).otherwise(F.array().cast("array<bigint>"))
+    return F.struct(
+        F.size(words).cast("long").alias("n_words"),
         size_without(SPACES).alias("word_chars"),
         size_without(NOT_SYMBOLS).alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(F.filter("words", lambda w: w.rlike(r"\p{L}"))).cast("long").alias("n_letter_words"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        _bound(grams, _repeated_words).cast("long").alias("n_repeat_words"),
+        F.size(lines).cast("long").alias("n_lines"),
+        count(lambda w: F.lower(w).isin(STOP_WORDS)).alias("n_stop_words"),
+        count(lambda w: w.rlike(r"\p{L}")).alias("n_letter_words"),
+        count(lambda w: w.rlike(r"\p{IsLatin}")).alias("n_latin_words"),
         size_without("[^!]+").alias("n_exclamations"),
-        F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), gram)).otherwise(F.array().cast("array<bigint>")).alias("grams"),
     )
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    return counted.select(
-        "*",
-        _repeated_words(F.col("grams")).cast("long").alias("n_repeat_words"),
-        (F.col("word_chars") / words).alias("mean_word_length"),
-        (F.col("n_symbols") / words).alias("symbols_per_word"),
-        (F.col("n_stop_words") / words).alias("stop_word_share"),
-        (F.col("n_letter_words") / words).alias("letter_word_share"),
-        (F.col("n_exclamations") / words).alias("exclamation_share"),
-        (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("duplicate_line_share"),
-    ).drop("grams")
-
-
-def broken_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """Names of the measures outside their bounds, as one array expression over ``measure``'s columns."""
-    def broken(rule: Rule) -> Column:
-        value = F.col(rule.measure)
-        low = F.lit(False) if rule.at_least is None else value < rule.at_least
-        high = F.lit(False) if rule.at_most is None else value > rule.at_most
-        return F.when(low | high, F.lit(rule.measure))
-
-    return F.array_compact(F.array(*[broken(r) for r in rules]))
+
+
+def _ratios(counts: Column) -> dict[str, Column]:
+    words = F.greatest(counts["n_words"], F.lit(1))
+    covered = 2 * counts["n_latin_words"] >= counts["n_letter_words"]
+    return {
+        "mean_word_length": counts["word_chars"] / words,
+        "symbols_per_word": counts["n_symbols"] / words,
+        "stop_word_share": F.when(covered, counts["n_stop_words"] / words),
+        "letter_word_share": counts["n_letter_words"] / words,
+        "exclamation_share": counts["n_exclamations"] / words,
+        "duplicate_line_share": counts["n_dup_lines"] / F.greatest(counts["n_lines"], F.lit(1)),
+    }
+
+
+def _broken(rule: Rule, value: Column) -> Column:
+    """The rule's measure if it is out of bounds; an unknown measure breaks no rule."""
+    low = F.lit(False) if rule.at_least is None else value < rule.at_least
+    high = F.lit(False) if rule.at_most is None else value > rule.at_most
+    return F.when(low | high, F.lit(rule.measure))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every document's measures, the base verdict, the rules it breaks and whether it is kept."""
-    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = measure(docs).withColumns({"base_failed": base_failed, "broken_rules": broken_rules(rules)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    """Every document's counts, the base verdict, whether it is kept, its ratios and the rules it breaks."""
+
+    def judge(counts: Column) -> Column:
+        ratios = _ratios(counts)
+        failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+        broken = F.array_compact(F.array(*[_broken(rule, ratios[rule.measure]) for rule in rules]))
+        first = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(
+            *[counts[c].alias(c) for c in first], failed.alias("base_failed"), (~failed & (F.size(broken) == 0)).alias("kept"),
+            *[ratio.alias(name) for name, ratio in ratios.items()], broken.alias("broken_rules"),
+        )
+
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    parts = F.struct(text.alias("text"), word_array(F.col("text")).alias("words"), lines.alias("lines"))
+    counts = _bound(parts, lambda p: _counts(p["text"], p["words"], p["lines"]))
+    return docs.select("doc_id", _bound(counts, judge).alias("judged")).select("doc_id", "judged.*")
 
 
 def documents_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,14 +60,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number, of every row."""
+    """``doc_id``, ``mark`` (a hash of the text) and ``bits``, the fingerprint as a signed number, of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(t, shingle_words) for t in batch.column(2).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "mark", "bits"])
 
-    return map_batches(docs.select("doc_id", "text"), compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
+    marked = docs.select("doc_id", _mark().alias("mark"), "text")
+    return map_batches(marked, compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, mark long, bits long")
+
+
+def _mark() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _group_keys(blocks: int, max_bits: int) -> Column:
@@ -145,11 +150,8 @@ def near_links(different: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links.union(_linked(fine, max_bits))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id`` of every row of ``docs``.
-
-    ``component_id`` is the smallest id that the document reaches over links, its own included.
-    """
+def _in_components(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and the ``component`` and smallest id of each different one."""
     prints = save(fingerprints(docs, shingle_words), "fingerprints")
     different = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     parts = connected_components(near_links(different.select("bits"), max_bits))
@@ -157,7 +159,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     placed = different.join(parts, different["bits"] == parts["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
-    placed = save(placed, "components")
+    return prints, save(placed, "components")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest id that the document reaches over links, its own included.
+    """
+    prints, placed = _in_components(docs, shingle_words, max_bits)
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = placed.join(names, "component").select("bits", "component_id")
     return prints.join(named, "bits").select(
@@ -166,22 +176,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near copies: the smallest id of each group stays.
+    """The rows of ``docs`` without near copies: one row of each group stays, that of the smallest id.
 
-    Rows that repeat an id are one document and leave one row. Rows without an id cannot be named
-    as copies and all stay.
+    A row is known by its id and its text. So different texts under one id are no copies of each
+    other, and rows without an id leave one row a group like all others, if the group has no id.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    # An id is kept if any of its rows leads a group; "repeated" marks the ids with several rows.
-    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("n")
-    )
-    ids = save(ids.where("leads").select("doc_id", (F.col("n") > 1).alias("repeated")), "leaders")
-    # The ids grow with the documents, so they are never broadcast: the rows move once, at any size.
-    ids = ids.hint("merge")
-    single = docs.join(ids.where("NOT repeated"), "doc_id", "left_semi")
-    repeated = docs.join(ids.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL"))
+    prints, placed = _in_components(docs, shingle_words, max_bits)
+    rows = prints.groupBy("bits", "doc_id", "mark").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark", "n")).alias("first")
+    firsts = rows.join(placed.select("bits", "component"), "bits").groupBy("component").agg(first)
+    firsts = save(firsts.select(F.col("first.doc_id").alias("_id"), F.col("first.mark").alias("_mark"), (F.col("first.n") > 1).alias("_repeated")), "leaders")
+    # They grow with the documents, so they are never broadcast: the rows move once, at any size.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_mark() == F.col("_mark"))
+    single = docs.join(firsts.where("NOT _repeated").hint("merge"), same, "left_semi")
+    repeated = docs.join(firsts.where("_repeated").hint("merge"), same, "left_semi")
+    return single.unionByName(repeated.withColumn("_mark", _mark()).dropDuplicates(["doc_id", "_mark"]).drop("_mark"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

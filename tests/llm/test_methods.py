@@ -38,6 +38,23 @@ def test_quality_counts(spark, sf001, texts):
         assert r.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_a_filter_on_the_verdict_splits_texts_no_oftener(spark, sf001):
+    judged = quality_rules.documents_by_quality(spark, sf001)
+    splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+    assert splits(judged.where("kept")) <= 2 * splits(judged) and splits(judged) <= 2
+
+
+def test_plain_texts_of_other_languages_are_kept(spark):
+    texts = {
+        "ru": "Вчера мы долго гуляли по старому городу и говорили о том, что будет завтра с нашим домом.",
+        "el": "Χθες περπατήσαμε πολλή ώρα στην παλιά πόλη και μιλήσαμε για το σπίτι μας και για αύριο.",
+        "pl": "Wczoraj długo chodziliśmy po starym mieście i mówiliśmy o tym, co będzie jutro z naszym domem.",
+        "junk": "qzx vbn wrt plk mnb zxc vfr tgb yhn ujm qaz wsx edc rfv",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.kept for r in quality_rules.apply_rules(rows).collect()} == {"ru": True, "el": True, "pl": True, "junk": False}
+
+
 def test_quality_rules_run_no_python(spark, sf001):
     plan = quality_rules.documents_by_quality(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
@@ -119,6 +136,22 @@ def test_benchmark_items_changed_a_little_are_found_and_others_are_not():
         assert not decontaminate.find_items(index, f"{around} {' '.join(item.split()[:30])} {around}")
 
 
+def test_blocks_of_items_give_what_one_index_gives(spark, sf001, monkeypatch):
+    read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+    rows = lambda: sorted(map(tuple, decontaminate.contaminated_documents(read("documents"), read("benchmark")).collect()))
+    whole = rows()
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 60)
+    assert whole and rows() == whole
+    clean = decontaminate.without_benchmark(read("documents"), read("benchmark"))
+    assert clean.count() == read("documents").count() - len({r[0] for r in whole})
+
+
+def test_an_index_stays_small():
+    rng = random.Random(8)
+    items = [(i, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40))) for i in range(2000)]
+    assert sum(a.nbytes for pair in decontaminate.build_index(items).near for a in pair) < 3_000_000
+
+
 def test_no_item_just_similar_enough_is_lost():
     rng = random.Random(4)
     items = [(i, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(59))) for i in range(2000)]
@@ -244,6 +277,21 @@ def test_url_model_reads_the_query(spark):
     assert {r.page_id: r.verdict for r in rows} == {1000: "allow", 1001: "block"}
 
 
+def test_whole_conversations_are_rendered_and_closed(spark):
+    # Made-up turns: two of one role, one with an unknown role, and one without the question before it.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (2, 0, "user", "a"), (2, 1, "user", "b"), (2, 2, "tool", "c"),
+             (3, 0, "system", "s"), (3, 1, "assistant", "x")]
+    found = chat_format.repair_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    texts = {}
+    for r in found.orderBy("position").collect():
+        texts[r.conv_id] = texts.get(r.conv_id, "") + r.rendered
+    turn = lambda role, text: f"<|start|>{role}\n{text}<|end|>\n"
+    assert texts == {
+        1: turn("user", "hi") + turn("assistant", "hello"), 2: turn("user", "a\n\nb") + turn("assistant", "c"),
+        3: turn("system", "s") + turn("user", "") + turn("assistant", "x"),
+    }
+
+
 def test_repair_costs_the_least_and_may_be_done_in_parts(spark):
     cost = lambda raw, roles: sum(chat_format._COST[r, a, b] for r, a, b in zip(raw, [chat_format.START, *roles], roles))
     rng = np.random.default_rng(0)

@@ -47,6 +47,12 @@ def test_near_duplicates(docs):
     assert not ids or sorted(ids, key=str) == [1, 4, 5, 6, None]
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "one two three four"), (1, "quite another text here"), (1, "one two three four"), (None, "no id at all"), (None, "no id at all"), (2, "one two three four")]
+    kept = simhash_dedup.first_of_each_group(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "one two three four"), (1, "quite another text here"), (None, "no id at all")]
+
+
 def test_decontamination(spark, docs):
     benchmark = spark.createDataFrame(BENCHMARK, "item_id int, text string")
     found = decontaminate.contaminated_documents(docs, benchmark).collect()
