@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.text import save
+from logweave.llm.text import discard, save
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     state = None
     while True:
-        current = save(_to_smaller(_to_larger(current)).where("u <> v").distinct(), "links")
+        before, current = current, save(_to_smaller(_to_larger(current)).where("u <> v").distinct(), "links")
+        discard(before)
         after = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if after == state:
             break

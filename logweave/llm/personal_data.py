@@ -2,13 +2,14 @@
 
 Patterns find the usual spellings, and their matches always stand. A character tagger (a
 bidirectional LSTM with CRF transitions) is trained on the corpus's own matches, some respelt with
-other separators, and adds spans that the patterns miss. It reads overlapping windows wherever a
-text has a digit or an at sign, without which there is none of these kinds. The windows' scores are
+other separators or in words (``jane at example dot org``), and adds spans that the patterns miss. It
+reads overlapping windows wherever a text has a digit, an at sign or a domain after the word "at",
+without which there is none of these kinds. The windows' scores are
 merged and decoded as one sequence, so overlapping windows cannot disagree. What it adds must hold
 a plausible value of its kind and not overlap a match.
 
-Training takes a bounded number of windows, chosen by a hash; detection covers whole texts in one
-pass without a shuffle.
+Training takes a bounded number of stretches of text, chosen by a hash and read up to 256 characters
+each; detection covers whole texts in one pass without a shuffle.
 
 Defined results: a null or empty text has no spans; repeated rows are searched each; positions count
 code points, ends are exclusive. A corpus without any match has no tagger, only patterns.
@@ -30,10 +31,18 @@ from logweave.llm.text import bound_batches, map_batches, read_documents
 
 KINDS = ("email", "ip", "card", "phone")
 FIT_TEXTS = 3_000
+RESPELLINGS = 3
 CONTEXT = 24
 STRIDE = tagger.WINDOW // 2
 
-_TRIGGER = re.compile("[0-9@]")
+#: An at sign and a dot between the parts of a domain, as such or in words.
+_AT = r"(?:\s*@\s*|\s*[\[(]\s*at\s*[\])]\s*|\s+at\s+)"
+_DOT = r"(?:\.|\s*[\[(]\s*dot\s*[\])]\s*|\s+dot\s+)"
+_NAMES = rf"[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+"
+
+_TRIGGER = re.compile(rf"[0-9@]|(?<![A-Za-z])at\s*[\])]?\s*{_NAMES}", re.IGNORECASE)
+_NEEDED = "[0-9@]|(?i:[^a-z]at[^a-z])"
+_SPELT = re.compile(rf"[A-Za-z0-9._%+-]+{_AT}{_NAMES}", re.IGNORECASE)
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A match can only begin where a run of digits does; saying so keeps long runs linear.
@@ -85,7 +94,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def pattern_spans(text: str) -> list[Span]:
     """The matches of the patterns, by kind and start."""
-    if not _TRIGGER.search(text):
+    if not re.search("[0-9@]", text):
         return []
     spans = [Span(0, a, b) for a, b in _emails(text)]
     for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
@@ -107,13 +116,16 @@ def _stretches(text: str) -> list[tuple[int, int]]:
 
 def respell(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
     """The text with the separators of its spans exchanged, and the spans where they are then."""
-    swaps = {0: ("@", (" @ ", "@ ", " @")), 1: (".", (" . ", ". ", "-")), 2: ("", (".", "/", " - ")), 3: ("-", ("/", " - ", "."))}
+    swaps = {0: ("@", (" @ ", "@ ", " @", " at ", " at ", " [at] ", " (at) ")), 1: (".", (" . ", ". ", "-")), 2: ("", (".", "/", " - ")), 3: ("-", ("/", " - ", "."))}
     out, moved, done = [], [], 0
     for span in sorted(spans, key=lambda s: s.start):
         if span.start < done:
             continue
         value, (old, new) = text[span.start : span.end], swaps[span.kind]
         pick = str(rng.choice(new))
+        if pick == " at " or ("at" in pick and rng.random() < 0.3):
+            name, host = value.split("@")
+            value = "@".join([name, host.replace(".", " dot ")])
         value = value.replace(old, pick) if old else pick.join(re.findall(".{1,4}", _digits(value)))
         out += [text[done : span.start], value]
         start = sum(map(len, out)) - len(value)
@@ -143,14 +155,14 @@ def train_tagger(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> dict[str, np.nd
             found = [t[a:b] for t in batch.column(0).to_pylist() for a, b in _stretches(t)]
             yield pa.RecordBatch.from_pydict({"part": pa.array([p[: 4 * tagger.WINDOW] for p in found], pa.string())})
 
-    parts = map_batches(docs.select("text").where(F.col("text").rlike("[0-9@]")), label, "part string")
+    parts = map_batches(docs.select("text").where(F.col("text").rlike(_NEEDED)), label, "part string")
     some = parts.distinct().orderBy(F.xxhash64("part"), "part").limit(fit_texts).collect()
     rng = np.random.default_rng(0)
     windows = []
     for row in some:
         spans = pattern_spans(row.part)
         windows += _examples(row.part, spans)
-        if spans:
+        for _ in range(RESPELLINGS if spans else 0):
             windows += _examples(*respell(row.part, spans, rng))
     if not any(tags.any() for _, tags in windows):
         return None
@@ -188,12 +200,23 @@ def tagged_spans(model: dict, texts: list[str]) -> list[list[Span]]:
     return spans
 
 
+def _whole_address(text: str, span: Span) -> Span:
+    """The address that a span covers a part of, or the span itself if there is none."""
+    start = max(0, span.start - CONTEXT)
+    for match in _SPELT.finditer(text, start, min(len(text), span.end + CONTEXT)):
+        if match.start() < span.end and span.start < match.end():
+            return Span(span.kind, *match.span())
+    return span
+
+
 def _added(text: str, fixed: list[Span], seen: list[Span]) -> list[Span]:
     """Of the spans seen by the tagger, those that hold a value and overlap no match."""
     added = []
     for span in seen:
+        if span.kind == 0:
+            span = _whole_address(text, span)
         value = text[span.start : span.end]
-        whole = _DOMAIN.search(value) and "@" in value.strip("@ ") if span.kind == 0 else re.fullmatch(r"\+?[0-9][\x20().0-9/-]*[0-9]", value)
+        whole = _SPELT.fullmatch(value) if span.kind == 0 else re.fullmatch(r"\+?[0-9][\x20().0-9/-]*[0-9]", value)
         if whole and is_value(span.kind, value) and all(span.end <= s.start or s.end <= span.start for s in fixed):
             added.append(span)
     return added

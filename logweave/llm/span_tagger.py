@@ -15,7 +15,7 @@ BATCH = 64
 RATE = 0.02
 
 #: Characters with a class of their own; the others share one for digits, small letters, ...
-OWN_CLASS = "\n @.+-()_%/:,;='\"|&#*$!"
+OWN_CLASS = "\n @.+-()[]_%/:,;='\"|&#*$!atdo"
 CLASSES = len(OWN_CLASS) + 6
 
 

@@ -74,4 +74,14 @@ def save(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "llm", name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    saved.written_by_save = path
+    return saved
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`save` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(table.written_by_save)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -193,7 +193,7 @@ def test_repeated_lines_take_one_place_in_training(spark, monkeypatch):
     monkeypatch.setattr(span_tagger, "train", lambda x, tags, kinds: {"examples": len(x)})
     # Made-up lines, many times each, and one made-up address.
     rows = [(f"line {i % 20}",) for i in range(2000)] + [("write to someone@example.org",)]
-    assert personal_data.train_tagger(spark.createDataFrame(rows, "text string"), 21) == {"examples": 22}
+    assert personal_data.train_tagger(spark.createDataFrame(rows, "text string"), 21) == {"examples": 21 + personal_data.RESPELLINGS}
 
 
 def test_tagger_slopes():
@@ -310,3 +310,21 @@ def test_repair_costs_the_least_and_may_be_done_in_parts(spark):
     assert len({r.position >> 33 for r in found}) > 1
     roles = [chat_format.ROLES.index(r.role) for r in found]
     assert cost(raw, roles) == cost(raw, chat_format.repair(raw).tolist())
+
+
+def test_tagger_finds_addresses_spelt_in_words(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    model = personal_data.train_tagger(docs)
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 8)))
+    for form in ("{} @ {}.{}", "{} at {} dot {}", "{} [at] {}.{}"):
+        texts, spans = [], []
+        for _ in range(100):  # made-up addresses
+            address = form.format(word(), word(), rng.choice(["org", "com", "net"]))
+            before = " ".join(word() for _ in range(8)) + " "
+            texts.append(f"{before}{address} {word()} {word()}")
+            spans.append(personal_data.Span(0, len(before), len(before) + len(address)))
+        found = personal_data.find_spans(texts, model)
+        assert sum(span in seen for span, (_, seen) in zip(spans, found)) >= 90
+    plain = ["we met at home and stood at the door.", "look at this. Then at that", "an at least dotted line"]
+    assert personal_data.find_spans(plain, model) == [([], [])] * 3
