@@ -1 +1 @@
-"""Delivery: text folders, JDBC tables, Kafka topics, search-index bulk files and keyed tables."""
+"""Delivery: text folders, JDBC tables, Kafka topics, search indexes and tables stored by hour."""
