@@ -5,18 +5,20 @@
   name and renames it on a clean close, so a replayed batch replaces its files instead of adding.
 * The partitioned source is :mod:`logweave.sources.replay`, whose readers run on executors.
 * :func:`apply_window_function` hands all rows of one key and event-time window to a caller's
-  function when the watermark closes the window.
+  function when the watermark closes the window. :func:`fold_windows` folds them as they arrive
+  instead, so a window with very many rows keeps a small state.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logweave.config import table_path, use_utc, work_path
 from logweave.operators.logs import MESSAGE_KEY, clean_rows, parse_access_log
@@ -164,6 +166,55 @@ def apply_window_function(
     )
 
 
+def fold_windows(
+    clean: DataFrame,
+    update: Callable[[tuple, pd.DataFrame], tuple],
+    start: tuple,
+    schema: str,
+    row_cols: list[str],
+    key: str = "domain",
+    window: str = "1 minute",
+    delay: str = "10 seconds",
+) -> DataFrame:
+    """A caller's running fold of each (window, key), emitted when the watermark passes the window's end.
+
+    ``update(values, rows)`` folds some more rows into the values of ``schema``, beginning with
+    ``start``. State holds these values and one offset per topic partition, however many messages a
+    window has; a timer ends it. Messages of a topic partition must arrive in the order of their
+    offsets, so that repeats are known by them.
+    """
+    names = [field.strip().split(" ")[0] for field in schema.split(",")]
+    timed = clean.withWatermark("event_ts", delay).select(F.window("event_ts", window).alias("w"), key, *MESSAGE_KEY, *row_cols)
+    timed = timed.select(F.window_time("w").alias("window_end"), key, *MESSAGE_KEY, *row_cols)
+
+    def fold(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            values = state.get
+            state.remove()
+            yield pd.DataFrame([(*group, *values[:-1])], columns=["window_end", key, *names])
+            return
+        *values, reached = state.get if state.exists else (*start, "{}")
+        before, seen = json.loads(reached), set()
+        after = dict(before)
+        for rows in batches:
+            messages = list(zip(rows["kafka_partition"].astype(str), rows["kafka_offset"].tolist()))
+            fresh = []
+            for message in messages:
+                fresh.append(message not in seen and message[1] > before.get(message[0], -1))
+                seen.add(message)
+                after[message[0]] = max(after.get(message[0], -1), message[1])
+            if any(fresh):
+                values = update(tuple(values), rows[fresh])
+        state.update((*values, json.dumps(after)))
+        state.setTimeoutTimestamp(int(group[0].timestamp() * 1000) + 1)
+
+    kinds = f"window_end timestamp, {key} {timed.schema[key].dataType.simpleString()}, {schema}"
+    folded = timed.groupBy("window_end", key).applyInPandasWithState(fold, kinds, f"{schema}, reached string", "append", GroupStateTimeout.EventTimeTimeout)
+    # The event time of a window is the last microsecond in it.
+    begin = F.col("window_end") + F.expr("INTERVAL 1 MICROSECOND") - F.expr(f"INTERVAL {window}")
+    return folded.select(F.date_format(begin, "yyyy-MM-dd HH:mm").alias("window_minute"), key, *names)
+
+
 def custom_window_function(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """A caller's summary of every closed (minute, domain) window of the log stream."""
     use_utc(spark)

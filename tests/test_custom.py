@@ -183,3 +183,28 @@ def test_window_function_in_parts_equals_whole(spark, sf001, scratch):
         run_append(out, run)
         results.append(rows(spark.read.parquet(run.output)))
     assert results[0] == results[1] and results[0]
+
+
+def test_running_fold_keeps_a_small_state(spark, scratch):
+    from logweave.operators.logs import clean_access_log
+    from logweave.streaming.runner import StreamRun, run_append
+    from test_streaming import BASE, TOPIC_SCHEMA, log_line, topic_stream, write_batches
+
+    # One minute of one domain over several batches, with repeats, then a later message that closes it.
+    rows = [[(0, 4000 * b + i, BASE, log_line(i % 60, i)) for i in range(4000)] for b in range(3)]
+    rows[1] += rows[0][-5:] + rows[1][:5]
+    write_batches(spark, os.path.join(scratch, "in"), [*rows, [(0, 99_999, BASE, log_line(300, 1))]], TOPIC_SCHEMA)
+
+    def add(values, rows):
+        return values[0] + len(rows), max(values[1], int(rows["traffic"].max()))
+
+    clean = clean_access_log(topic_stream(spark, os.path.join(scratch, "in")), dedupe=False)
+    out = custom_streams.fold_windows(clean, add, (0, 0), "messages bigint, peak bigint", ["traffic"])
+    query = run_append(out, StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")))
+    assert rows_of(spark, scratch) == [("2026-03-02 00:00", "a.example.com", 12_000, 3999)]
+    sizes = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert sizes and max(sizes) <= 2
+
+
+def rows_of(spark, scratch):
+    return rows(spark.read.parquet(os.path.join(scratch, "out")))
