@@ -40,7 +40,7 @@ _STRETCHES = re.compile(r"[\s\S]{%d}[^ \n]*|[\s\S]+" % STRETCH)
 #: Characters that Python takes for white space and the vocabulary's split pattern does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 CACHED_LENGTH = 40
 
 
@@ -146,11 +146,14 @@ def plan_sequences(counts: dict[int, int], capacity: Capacity = Capacity()) -> P
     return Plan(np.array(keys, np.int64)[order], np.array(places, np.int64).reshape(-1, 3)[order], opened)
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: str, longest: int) -> DataFrame:
-    """The token ids of every document and its end token, cut only where ``longest`` is exceeded."""
+def tokenized_pieces(docs: DataFrame, vocabulary: str, longest: int, keep_ids: bool = True) -> DataFrame:
+    """The pieces of every document and its end token, cut only where ``longest`` is exceeded.
+
+    Without ``keep_ids`` a piece has the length and the checksum of its token ids, but not the ids.
+    """
     with open(vocabulary, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    schema = "piece int, start long, length long, ids_crc32 long, ids array<int>"
+    schema = "piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -168,15 +171,14 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, longest: int) -> DataFram
             start = piece * longest
             length = np.minimum(sizes[at] - start, longest)
             sums = [zlib.crc32(ids[i][b : b + n]) for i, b, n in zip(at, start, length)]
-            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
-            values = pa.array(np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                    pa.array(sums, pa.int64()), pa.ListArray.from_arrays(ends, values),
-                ],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
-            )
+            columns = {
+                "doc_id": batch.column(0).take(pa.array(at)), "piece": piece.astype(np.int32), "start": start, "length": length,
+                "ids_crc32": pa.array(sums, pa.int64()),
+            }
+            if keep_ids:
+                ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+                columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32)))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return map_batches(docs.select("doc_id", "text"), cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
 
@@ -234,5 +236,4 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document of the ``documents`` table in sequences of 2,048 tokens."""
     capacity = Capacity()
     docs = read_documents(spark, data_dir, "doc_id", "text")
-    pieces = tokenized_pieces(docs, tokenizer_file(VOCABULARY), capacity.longest)
-    return pack_pieces(pieces.drop("ids"), capacity)
+    return pack_pieces(tokenized_pieces(docs, tokenizer_file(VOCABULARY), capacity.longest, keep_ids=False), capacity)

@@ -60,6 +60,8 @@ def test_documents_are_whole_and_packed_tightly(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     capacity = Capacity()
     packed = sequence_packing.pack_pieces(sequence_packing.tokenized_pieces(docs, path, capacity.longest), capacity).collect()
+    places = lambda rows: sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows)
+    assert places(sequence_packing.packed_documents(spark, sf001).collect()) == places(packed)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for r in packed:
