@@ -208,3 +208,20 @@ def test_running_fold_keeps_a_small_state(spark, scratch):
 
 def rows_of(spark, scratch):
     return rows(spark.read.parquet(os.path.join(scratch, "out")))
+
+
+def test_cogroup_function_gets_many_keys_at_once_and_each_as_it_is(spark):
+    big = 2**60 + 1
+    left = spark.createDataFrame([(None, big, True), (0, big + 1, None), (0, None, True), (1, big, False)], "k bigint, n bigint, flag boolean")
+    right = spark.createDataFrame([(i, big + i) for i in range(1, 300)] + [(None, None)], "k bigint, m bigint")
+
+    def kinds(a, b):
+        key = (a if len(a) else b)["k"].iloc[0]
+        most = lambda s: None if s.dropna().empty else int(s.max())
+        about = f"{len(a)} {len(b)} {a['n'].dtype.kind}{a['flag'].dtype.kind}" if len(a) else f"{len(a)} {len(b)}"
+        return pd.DataFrame({"k": [None if pd.isna(key) else key], "m": [most(b["m"]) if len(b) else None], "about": [about]})
+
+    found = apply_to_cogroups(left, right, ["k"], kinds, "k bigint, m bigint, about string")
+    assert "_bundle" in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = {(None, None, "1 1 ib"), (0, None, "2 0 fO"), (1, big + 1, "1 1 ib")} | {(i, big + i, "0 1") for i in range(2, 300)}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == 301
