@@ -16,14 +16,17 @@ each; an empty table gives no rows. Only pieces longer than a whole sequence are
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +43,11 @@ _STRETCHES = re.compile(r"[\s\S]{%d}[^ \n]*|[\s\S]+" % STRETCH)
 #: Characters that Python takes for white space and the vocabulary's split pattern does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: Words without combining characters, whose parts this pattern tells apart as the vocabulary's does.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 CACHED_WORDS = 200_000
 CACHED_LENGTH = 40
 
@@ -47,17 +55,27 @@ CACHED_LENGTH = 40
 class _Words(dict):
     """The ids of words between white space, as bytes; a missing one is encoded and kept.
 
-    When there are too many, only those stay that occur again before there are as many anew.
+    When there are too many, only those stay that occur again before there are as many anew. Words
+    that differ in case or punctuation share the ids of their parts, if the vocabulary splits them so.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
         self.tokenizer, self.earlier = tokenizer, {}
+        rules = json.loads(tokenizer.to_str())
+        kinds = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", ())]
+        splits = [p.get("pattern") for p in (rules["pre_tokenizer"] or {}).get("pretokenizers", ())]
+        self.in_parts = kinds == ["NFC", "Replace", "Lowercase"] and splits == [{"Regex": _PATTERN}, None]
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
+        if self.in_parts and _PLAIN.fullmatch(word) and not self.special.search(word):
+            parts = _PARTS.findall(word.lower())
+            if parts != [word]:
+                return b"".join([self[part] for part in parts])
         ids = self.earlier.get(word)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.earlier = dict(self)
@@ -70,6 +88,26 @@ class _Words(dict):
             return self[text]
         return b"".join(b"".join(map(self.__getitem__, part.split())) for part in _STRETCHES.findall(text))
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text and its end token.
+
+        Each different word of the texts is looked up once. Long texts are encoded on their own, so
+        that memory does not depend on the number of their words.
+        """
+        long = pc.greater(pc.binary_length(texts), STRETCH).fill_null(False)
+        split = pc.ascii_split_whitespace(pc.if_else(long, "", texts).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        at, sizes = words.indices.to_numpy(), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.append(0, np.cumsum(sizes[at]))[split.offsets.to_numpy()]
+        known = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), np.frombuffer(b"".join(ids), "<u4"))
+        found = known.take(words.indices).flatten().to_numpy()
+        end = np.frombuffer(END, "<u4")
+        out = [np.append(found[a:b], end) for a, b in zip(ends, ends[1:])]
+        for i in np.flatnonzero(long.to_numpy(zero_copy_only=False)):
+            out[i] = np.frombuffer(self.encode(texts[int(i)].as_py()) + END, "<u4")
+        return out
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -163,7 +201,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, longest: int, keep_ids: b
             store.update(definition=shared.value, words=_Words(Tokenizer.from_str(shared.value)))
         words = store["words"]
         for batch in batches:
-            ids = [np.frombuffer(words.encode(text.as_py() or "") + END, "<u4") for text in batch.column(1)]
+            ids = words.encode_all(batch.column(1))
             sizes = np.array([len(i) for i in ids], np.int64)
             pieces = -(-sizes // longest)
             at = np.repeat(np.arange(len(ids)), pieces)

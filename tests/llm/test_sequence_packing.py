@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,45 @@ def test_words_give_the_ids_of_whole_texts():
     for _ in range(3000):
         text = "".join(rng.choices(scraps, k=rng.randint(1, 12)))
         assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_texts_encoded_together_look_up_each_word_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    class Counted(sequence_packing._Words):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    library = Tokenizer.from_file(tokenizer_file(sequence_packing.VOCABULARY))
+    rng = random.Random(4)
+    scraps = ["Σ", "ΑΣ ", "e\u0301", " \u0301x", "\x1c", "\x85", "\xa0", "\u3000", "<|endoftext|>", "'S", "it's ", "İ", "日本", "\v", "\f", "\r\n", "\t", "a", ".", "É", "ß", "ÿ", "×", "'", "'LL", "'re", "Ve", "7", "<|", "|>", "µ", "\u0338"]
+    texts = [None, "", " ", *("".join(rng.choices(scraps, k=rng.randint(1, 12))) for _ in range(2000))]
+    expected = [library.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    for stretch in (sequence_packing.STRETCH, 9):
+        monkeypatch.setattr(sequence_packing, "STRETCH", stretch)
+        found = sequence_packing._Words(library).encode_all(pa.array(["left out", *texts])[1:])
+        assert [ids.tolist() for ids in found] == expected
+    monkeypatch.undo()
+    words = Counted(library)
+    assert [len(ids) for ids in words.encode_all(pa.array(["the cat the cat", "the cat"] * 50))] == [5, 3] * 50
+    assert words.looked_up == 2
+
+
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    class Counted:
+        def __init__(self, library):
+            self.library, self.encoded = library, []
+            self.to_str = library.to_str
+
+        def encode(self, word, **options):
+            self.encoded.append(word)
+            return self.library.encode(word, **options)
+
+    library = Counted(Tokenizer.from_file(tokenizer_file(sequence_packing.VOCABULARY)))
+    sequence_packing._Words(library).encode_all(pa.array(["Été, été. ÉTÉ été", "été,"]))
+    assert sorted(library.encoded) == [",", ".", "été"]
