@@ -41,7 +41,7 @@ from logweave.operators.traffic import total, traffic_per_minute
 from logweave.sinks.search_index import DEFAULT_BULK_SIZE, Index, index_documents, send_documents, write_bulk_files
 from logweave.sources.tables import ACCESS_LOG, read_table, spread, stream_table
 from logweave.sources.topic import TOPIC_COLUMNS, unique_messages
-from logweave.streaming.runner import DEFAULT_TRIGGER, StreamRun, run_append, run_each_batch
+from logweave.streaming.runner import DEFAULT_TRIGGER, StreamRun, few_state_partitions, run_append, run_each_batch
 
 WATERMARK_DELAY = "10 seconds"
 INDEX_NAME = "domain-traffic"
@@ -183,7 +183,8 @@ def start_domain_traffic(
             batch.unpersist()
 
     run = StreamRun(outputs.result, os.path.join(outputs.checkpoints, "result"))
-    return run_each_batch(_minutes_and_messages(streams, delay), run, deliver, available_now=available_now, interval=interval, wait=False)
+    with few_state_partitions(streams[0].sparkSession):
+        return run_each_batch(_minutes_and_messages(streams, delay), run, deliver, available_now=available_now, interval=interval, wait=False)
 
 
 def run_domain_traffic(

@@ -161,3 +161,17 @@ def test_a_changed_job_goes_on_where_the_last_one_broke_off(spark, scratch):
     found = sorted((r.kafka_partition, r.kafka_offset, r.client) for r in group.read(kind).collect())
     assert found == sorted({(r[0], r[1], None if r[1] < 10 else "192.0.2.7") for batch in rows for r in batch})
     assert group.last_commit().offsets == {0: 33, 1: 33}
+
+
+def test_state_is_kept_in_one_partition_a_core(spark, scratch):
+    folder, outputs = os.path.join(scratch, "in"), traffic.TrafficOutputs(os.path.join(scratch, "out"))
+    write_batches(spark, folder, hours(1), TOPIC_SCHEMA)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        traffic.run_domain_traffic(spark, topic_stream(spark, folder), outputs)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [name for name in os.listdir(os.path.join(outputs.checkpoints, "result", "state", "0")) if name.isdigit()]
+    assert len(partitions) == min(40, max(8, spark.sparkContext.defaultParallelism))
