@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from logweave.sinks.jdbc import JdbcTarget, deliver_numbered
-from logweave.streaming.runner import StreamRun
+from logweave.streaming.runner import LOG_WRITER, PLAIN_LOG_WRITER, StreamRun, quick_local_logs
 from logweave.streaming.traffic import TrafficOutputs, run_domain_traffic, stream_totals
 from logweave.streaming.upsert import TrafficUpsert
 from logweave.streaming.words import comma_tokens, run_word_count
@@ -193,3 +193,16 @@ def test_two_streams_fill_one_table_and_replaced_rows_add_none(spark, scratch):
         target.replace(row(i, "one").union(row(i, None)), "owner")
     assert {tuple(r) for r in target.read().collect()} == {(1, "two"), (6, "one"), (6, None)}
     assert target.read().count() == 3
+
+
+def test_streams_on_a_local_disk_write_their_logs_plainly(spark, scratch):
+    with quick_local_logs(spark, scratch):
+        assert spark.conf.get(LOG_WRITER) == PLAIN_LOG_WRITER
+    assert spark.conf.get(LOG_WRITER, None) is None
+    spark.conf.set(LOG_WRITER, "the.caller.has.chosen")
+    try:
+        with quick_local_logs(spark, scratch):
+            assert spark.conf.get(LOG_WRITER) == "the.caller.has.chosen"
+        assert spark.conf.get(LOG_WRITER) == "the.caller.has.chosen"
+    finally:
+        spark.conf.unset(LOG_WRITER)
