domain_traffic_from_log_files: read and parse the log files once

Symptom: every log line was read twice, once for the malformed lines and once for the sums, and each filter on parsed columns made Spark split and parse the line again for every condition.
Evidence: 2,808,306 lines were scanned by two stages of 41 and 52 task seconds; parsing all of them without a filter takes about 17 CPU seconds.
Fix: the batch job parses the lines once, keeps the parsed columns on the executors' disks, writes malformed lines and sums from them and then releases them. clean_access_log takes rows that are parsed already.
Effect: at 1 GB of input CPU 1619 -> 883 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.33 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8805 -> 3503 s, shuffle 17.24 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 29.83 -> 19.88 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1645 -> 754 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -109,9 +109,13 @@ def clean_access_log(
     keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
     extra_fields: tuple[str, ...] = (),
     dedupe: bool = True,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
-    """Raw messages to clean error-level rows ``(…keep, event_ts, domain, traffic, …extra)``."""
-    rows = clean_rows(parse_access_log(topic, keep=keep, extra_fields=extra_fields))
+    """Raw messages to clean error-level rows ``(…keep, event_ts, domain, traffic, …extra)``.
+
+    A job that has parsed the messages already, for its malformed ones, hands in the ``parsed`` rows.
+    """
+    rows = clean_rows(parse_access_log(topic, keep=keep, extra_fields=extra_fields) if parsed is None else parsed)
     return one_per_message(rows) if dedupe else rows
 
 
