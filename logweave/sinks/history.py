@@ -48,13 +48,17 @@ class HistoryTable:
     def add(self, rows: DataFrame, ts: str, increment: int) -> list[str]:
         """Store an increment's rows under the hour of ``ts``; return the hours it touches.
 
-        The increment is read once and kept by the executors until it is stored.
+        The increment is read once and kept by the executors until it is stored. Only rows whose keys lie
+        within the range of the increment's keys can repeat in it, so files with none of them are skipped.
         """
         placed = rows.select(*self.schema.names, hour_key(ts).alias(HOUR)).distinct().persist()
         try:
-            hours = [r[0] for r in placed.select(HOUR).distinct().collect()]
+            ranges = [F.struct(F.min(key), F.max(key)).alias(key) for key in self.keys]
+            hours, *ranges = placed.agg(F.collect_set(HOUR), *ranges).first()
             if hours:
                 others = self.read(hours).where(F.col(INCREMENT) != increment).select(*self.keys, HOUR)
+                for key, (least, most) in zip(self.keys, ranges):
+                    others = others.where(F.col(key).between(F.lit(least), F.lit(most)))
                 fresh = placed.join(others, [*self.keys, HOUR], "left_anti").withColumn(INCREMENT, F.lit(increment).cast("bigint"))
                 replace_partitions(fresh.select(*self.schema.names, HOUR, INCREMENT), self.path, HOUR, INCREMENT)
         finally:

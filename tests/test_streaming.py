@@ -8,6 +8,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from logweave.sinks import history
+from logweave.sinks.history import replace_partitions
 from logweave.sinks.jdbc import JdbcTarget, deliver_numbered
 from logweave.streaming.runner import LOG_WRITER, PLAIN_LOG_WRITER, StreamRun, quick_local_logs
 from logweave.streaming.traffic import TrafficOutputs, run_domain_traffic, stream_totals
@@ -182,6 +184,23 @@ def test_increments_are_ranges_of_arrival_time_and_read_once(spark, sf001, scrat
         assert read.value - before == 50
 
 
+def test_history_looks_for_repeats_among_rows_with_keys_in_range(spark, scratch, monkeypatch):
+    plans = []
+
+    def replace(rows, path, *by):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_partitions(rows, path, *by)
+
+    monkeypatch.setattr(history, "replace_partitions", replace)
+    table = history.HistoryTable(spark, f"{scratch}/table", "id bigint, ts timestamp", ["id"])
+    # Rows without a key are never taken for repeats.
+    for number, ids in enumerate(((1, 2, 3, None), (3, 4, 9, 9), (None, 2), (None,), ())):
+        table.add(spark.createDataFrame([(i, BASE) for i in ids], "id bigint, ts timestamp"), "ts", number)
+    found = sorted((r.increment, r.id or 0) for r in table.read().collect())
+    assert found == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 4), (1, 9), (2, 0), (3, 0)]
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,9)" in plans[1]
+
+
 def test_two_streams_fill_one_table_and_replaced_rows_add_none(spark, scratch):
     target = JdbcTarget(spark, f"jdbc:derby:{scratch}/db;create=true", "bills", "id INTEGER, owner {text}")
     target.ensure_tables()
