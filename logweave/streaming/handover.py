@@ -57,6 +57,19 @@ class TopicGroup:
         """
         return from_offsets(topic, offsets_table(self.spark, self.last_commit().offsets).withColumnRenamed("next_offset", "start_offset"))
 
+    def skip_read(self, topic: DataFrame) -> DataFrame:
+        """The topic without messages below all of the group's positions.
+
+        These are plain ranges, so a scan of stored messages skips files and row groups that hold no others.
+        """
+        offsets = self.last_commit().offsets
+        if not offsets:
+            return topic
+        first, last, partition = min(offsets), max(offsets), F.col("kafka_partition")
+        unread = (F.col("kafka_offset") >= min(offsets.values())) | (partition < first) | (partition > last) | partition.isNull()
+        new = set(range(first, last)) - set(offsets)
+        return topic.where(unread | partition.isin(new) if new else unread)
+
     def store(self, messages: DataFrame, transform: Callable[[DataFrame], DataFrame], job: str, batch_id: int) -> None:
         """Store what ``transform`` makes of a micro-batch, unless the group has read it before."""
         last = self.last_commit()
@@ -91,4 +104,4 @@ def run_group_job(
     """
     use_utc(group.spark)
     run = StreamRun(group.rows, checkpoint)
-    return run_each_batch(topic, run, lambda batch, n: group.store(batch, transform, job, n), available_now=available_now)
+    return run_each_batch(group.skip_read(topic), run, lambda batch, n: group.store(batch, transform, job, n), available_now=available_now)

@@ -163,6 +163,23 @@ def test_a_changed_job_goes_on_where_the_last_one_broke_off(spark, scratch):
     assert group.last_commit().offsets == {0: 33, 1: 33}
 
 
+@pytest.mark.parametrize("known", [(1, 2), (1, 3)])
+def test_a_job_does_not_read_files_that_its_group_has_read(spark, scratch, known):
+    folder, group = os.path.join(scratch, "in"), handover.TopicGroup(spark, os.path.join(scratch, "group"))
+    message = lambda partition, offset: (partition, offset, BASE, log_line(offset, 1))
+    old = [message(p, i) for p in known for i in range(20)]
+    new = [message(1, 20), *[message(p, 0) for p in range(5) if p not in known]]
+    run = lambda job: handover.run_group_job(topic_stream(spark, folder), group, lambda rows: clean_access_log(rows, dedupe=False), job, os.path.join(scratch, job))
+    write_batches(spark, folder, [old], TOPIC_SCHEMA)
+    run("first")
+    spark.createDataFrame(new, TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "batch-0001"))
+    read = sum(step.numInputRows for step in run("second").recentProgress)
+    # With a new partition between two known ones, a file may be read in vain.
+    assert read == len(new) or known == (1, 3)
+    found = group.read("kafka_partition int, kafka_offset bigint").collect()
+    assert sorted(map(tuple, found)) == sorted(row[:2] for row in old + new)
+
+
 def test_state_is_kept_in_one_partition_a_core(spark, scratch):
     folder, outputs = os.path.join(scratch, "in"), traffic.TrafficOutputs(os.path.join(scratch, "out"))
     write_batches(spark, folder, hours(1), TOPIC_SCHEMA)
